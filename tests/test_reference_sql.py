@@ -1,0 +1,35 @@
+"""Each job with reference SQL returns exactly the rows DuckDB computes from that SQL."""
+
+import pytest
+
+from frames import duckdb_rows, spark_rows
+from streamledger.plans import delivery, health, lake, topic
+
+CASES = [
+    (delivery.delivery_counters, delivery.DELIVERY_COUNTERS_SQL),
+    (delivery.delivery_counters_by_type, delivery.DELIVERY_COUNTERS_BY_TYPE_SQL),
+    (delivery.delivery_errors_by_reason, delivery.DELIVERY_ERRORS_BY_REASON_SQL),
+    (delivery.producer_audit_write, delivery.PRODUCER_AUDIT_WRITE_SQL),
+    (delivery.run_exit_summary, delivery.RUN_EXIT_SUMMARY_SQL),
+    (health.reconcile_by_type, health.RECONCILE_BY_TYPE_SQL),
+    (health.reconcile_by_team, health.RECONCILE_BY_TEAM_SQL),
+    (health.reconcile_by_client, health.RECONCILE_BY_CLIENT_SQL),
+    (health.lost_tickets, health.LOST_TICKETS_SQL),
+    (health.ghost_tickets, health.GHOST_TICKETS_SQL),
+    (health.daily_delivery_completeness, health.DAILY_DELIVERY_COMPLETENESS_SQL),
+    (lake.lake_duplicate_tickets, lake.LAKE_DUPLICATE_TICKETS_SQL),
+    (lake.lake_counts_by_team_priority, lake.LAKE_COUNTS_BY_TEAM_PRIORITY_SQL),
+    (lake.client_ticket_counts, lake.CLIENT_TICKET_COUNTS_SQL),
+    (topic.topic_duplicate_records, topic.TOPIC_DUPLICATE_RECORDS_SQL),
+    (topic.partition_offset_summary, topic.PARTITION_OFFSET_SUMMARY_SQL),
+    (topic.offset_gaps, topic.OFFSET_GAPS_SQL),
+    (topic.hot_keys_topk, topic.HOT_KEYS_TOPK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
+def test_matches_reference_sql(spark, request, folder, job, sql):
+    tables = request.getfixturevalue(folder)
+    got = job(spark, tables)
+    assert spark_rows(got) == duckdb_rows(sql, tables, got.columns)
