@@ -7,6 +7,7 @@ or foreign writers are not counted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -43,7 +44,7 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA)
         df = spark.read.schema(schema).parquet(path)
         df.schema  # plan the read now so listing and metadata-log errors surface here
         return df, AVAILABLE
-    except Exception:  # the monitor reports an unreadable lake instead of failing
+    except AnalysisException:  # the monitor reports an unreadable lake instead of failing
         return empty, UNREADABLE
 
 
