@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from streamledger.functions.health import AUDIT_BATCH_SIZE, health_status
 
 
+def count_stored(lake: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Stored lake rows per `keys` (one global row without keys): repeats, all-NULL tickets
+    and rows nobody sent are all counted. A count reads no lake column."""
+    return lake.groupBy(*keys).agg(F.count(F.lit(1)).alias("stored"))
+
+
 def reconcile(
     confirmed: DataFrame,
     stored: DataFrame,

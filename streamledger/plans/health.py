@@ -10,7 +10,8 @@ from streamledger.functions.tickets import support_team
 from streamledger.functions.times import utc_day
 from streamledger.operators import counters as C
 from streamledger.operators.audit import NOT_STARTED, OK, READ_ERROR, audit_current_state
-from streamledger.operators.reconcile import reconcile
+from streamledger.operators.reconcile import count_stored, reconcile
+from streamledger.sources.audit_files import read_audit_files
 from streamledger.sources.lake import AVAILABLE, read_lake
 from streamledger.sources.tables import read_table, table_path
 
@@ -29,17 +30,38 @@ def health_report_frame(
     committed lake row. A missing or unreadable lake is a state with stored 0, not an error.
     """
     cur = audit_current_state(snapshots)
+    latest = F.struct("written_at", "snapshot_id", "audit_time")
+    return _report(spark, cur, latest, lake_path, audit_batch_size)
+
+
+def file_health_report(
+    spark: SparkSession,
+    audit_paths: list[str],
+    lake_path: str,
+    audit_batch_size: int = AUDIT_BATCH_SIZE,
+) -> DataFrame:
+    """The same report over audit files overwritten in place (one per producer).
+
+    A missing file is NOT_STARTED, a damaged one READ_ERROR; either counts 0 confirmed.
+    With several files the readable one with the latest update text gives the audit time.
+    """
+    cur = read_audit_files(spark, audit_paths).withColumn(
+        "_missing", F.col("audit_state") == NOT_STARTED
+    )
+    present = cur.where(~F.col("_missing"))
+    latest = F.struct("last_update", "audit_time")
+    return _report(spark, present, latest, lake_path, audit_batch_size)
+
+
+def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_batch_size: int) -> DataFrame:
     summary = cur.agg(
         F.count(F.lit(1)).alias("_paths"),
         F.coalesce(F.sum("confirmed"), F.lit(0)).cast("long").alias("confirmed"),
         F.count_if(F.col("audit_state") != OK).alias("_bad"),
-        F.max(F.when(F.col("audit_state") == OK, F.struct("written_at", "snapshot_id", "audit_time"))).alias("_latest"),
+        F.max(F.when(F.col("audit_state") == OK, latest)).alias("_latest"),
     )
     lake, lake_state = read_lake(spark, lake_path)
-    if lake_state == AVAILABLE:
-        stored = lake.agg(F.count(F.lit(1))).scalar()
-    else:
-        stored = F.lit(0)
+    stored = count_stored(lake).scalar() if lake_state == AVAILABLE else F.lit(0)
     audit_state = (
         F.when(F.col("_paths") == 0, F.lit(NOT_STARTED)).when(F.col("_bad") > 0, F.lit(READ_ERROR)).otherwise(F.lit(OK))
     )
@@ -70,15 +92,10 @@ def confirmed_by(log: DataFrame, key: str, key_expr=None) -> DataFrame:
     return conf.groupBy(key).agg(F.count(F.lit(1)).alias("confirmed"))
 
 
-def stored_by(lake: DataFrame, key: str) -> DataFrame:
-    """Lake rows counted per key, every row included."""
-    return lake.groupBy(key).agg(F.count(F.lit(1)).alias("stored"))
-
-
 def _reconcile_on(spark: SparkSession, tables: str, key: str, key_expr=None) -> DataFrame:
     log = read_table(spark, tables, "delivery_log")
     lake = read_table(spark, tables, "lake_tickets")
-    out = reconcile(confirmed_by(log, key, key_expr), stored_by(lake, key), [key])
+    out = reconcile(confirmed_by(log, key, key_expr), count_stored(lake, [key]), [key])
     return out.select(key, "confirmed", "stored", "diff", "status")
 
 

@@ -61,15 +61,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Read from `spark.checkpoint.dir` (or the context's checkpoint dir); jobs that write
-    intermediate tables, stream checkpoints or reports put them under it.
+    intermediate tables, stream checkpoints or reports put them under it. When neither is
+    set, the session's warehouse folder (where managed tables live) is used instead.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_streamledger"
     return root.rstrip("/")
 
 

@@ -361,3 +361,18 @@ def test_unrouted_labels_and_team_volume(spark, request, folder):
     vol = t.groupby(["day", "support_team"]).size().rename("records").reset_index()
     got = ingest.team_daily_volume(spark, tables)
     assert spark_rows(got) == rows(vol, got.columns)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_resumed_totals_equal_one_pass(spark, request, folder):
+    """Totals of earlier runs merged with the rows of later runs equal one pass over all."""
+    from pyspark.sql import functions as F
+
+    from streamledger.operators.counters import merge_counters
+
+    tables = request.getfixturevalue(folder)
+    log = spark.read.parquet(f"{tables}/delivery_log.parquet")
+    cut = log.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    earlier = delivery.producer_totals(log.where(F.col("run_id") <= cut))
+    merged = merge_counters(earlier, delivery.producer_totals(log.where(F.col("run_id") > cut)), ["producer_id"])
+    assert spark_rows(merged) == spark_rows(delivery.producer_totals(log))

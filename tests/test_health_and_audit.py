@@ -59,6 +59,7 @@ def test_utc_helpers_ignore_session_zone(spark):
     assert before == after == "2024-07-01T10:00:00.000000"
 
 
+# a made-up audit document; the cases below damage it on purpose
 GOOD = json.dumps({"last_update": "2024-01-01T10:00:00.5", "metrics": {"sent_attempts": 3, "confirmed": 2, "errors": 1,
                                                                        "start_time": "2024-01-01T09:00:00"}}, indent=4)
 
@@ -73,6 +74,9 @@ GOOD = json.dumps({"last_update": "2024-01-01T10:00:00.5", "metrics": {"sent_att
         (json.dumps({"metrics": {"confirmed": 2}}), "READ_ERROR", 0),
         (json.dumps({"last_update": "x", "metrics": {}}), "READ_ERROR", 0),
         (json.dumps({"last_update": "x", "metrics": {"confirmed": "2"}}), "READ_ERROR", 0),
+        (json.dumps({"last_update": 5, "metrics": {"confirmed": 2}}), "READ_ERROR", 0),
+        (json.dumps({"last_update": "x", "metrics": {"confirmed": 2.5}}), "READ_ERROR", 0),
+        ('{"last_update": "a", "last_update": "2024-01-01T10:00:00", "metrics": {"confirmed": 4}}', "OK", 4),
         ("[1, 2]", "READ_ERROR", 0),
     ],
 )
@@ -115,3 +119,23 @@ def test_report_states_for_missing_and_empty_lake(spark, scratch):
     assert (r.confirmed, r.stored, r.status, r.lake_state, r.audit_state, r.audit_time) == (
         0, 0, "WAITING", "AVAILABLE", "NOT_STARTED", None
     )
+
+
+def test_file_report_over_audit_files(spark, scratch):
+    from streamledger.plans.health import file_health_report
+
+    good, missing = f"{scratch}/p1.json", f"{scratch}/p2.json"
+    with open(good, "w") as f:
+        f.write(GOOD)
+    lake = f"{scratch}/lake"
+    spark.createDataFrame([("t1",), ("t2",)], "ticket_id string").write.parquet(lake)
+    r = file_health_report(spark, [good], lake).first()
+    assert (r.confirmed, r.stored, r.diff, r.status, r.audit_state, r.lake_state, r.audit_time) == (
+        2, 2, 0, "IN_SYNC", "OK", "AVAILABLE", "10:00:00"
+    )
+    r = file_health_report(spark, [missing], lake).first()
+    assert (r.confirmed, r.stored, r.status, r.audit_state, r.audit_time) == (0, 2, "SINK_AHEAD", "NOT_STARTED", None)
+    with open(missing, "w") as f:
+        f.write(GOOD[:30])
+    r = file_health_report(spark, [good, missing], lake).first()
+    assert (r.confirmed, r.audit_state, r.audit_time) == (2, "READ_ERROR", "10:00:00")
