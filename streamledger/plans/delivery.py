@@ -279,3 +279,30 @@ SELECT a.producer_id, a.run_id, max(greatest(a.sent_at, a.outcome_at)) AS last_e
 FROM a LEFT JOIN s ON a.run_id = s.run_id
 GROUP BY a.producer_id, a.run_id
 """
+
+
+def hourly_delivery_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per producer and UTC hour of sending: attempts, confirmations, errors, attempts still
+    without outcome, and the error rate; a rising rate flags broker trouble early."""
+    log = read_table(spark, tables, "delivery_log")
+    a = C.attempts(log, ["producer_id", "status", "sent_at"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600).alias("hour")
+    agg = a.groupBy("producer_id", hour).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("status") == C.CONFIRMED).alias("confirmed"),
+        F.count_if(F.col("status") == C.ERROR).alias("errors"),
+        F.count_if(F.col("status") == C.PENDING).alias("pending"),
+    )
+    return agg.withColumn("error_rate", F.col("errors") / F.col("attempts"))
+
+
+HOURLY_DELIVERY_RATES_SQL = """
+SELECT producer_id, to_timestamp(floor(epoch(sent_at) / 3600) * 3600) AS hour,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'confirmed') AS confirmed,
+       count(*) FILTER (WHERE status = 'error') AS errors,
+       count(*) FILTER (WHERE status = 'pending') AS pending,
+       CAST(count(*) FILTER (WHERE status = 'error') AS DOUBLE) / count(*) AS error_rate
+FROM (SELECT DISTINCT attempt_id, producer_id, status, sent_at FROM delivery_log)
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ CASES = [
     (delivery.delivery_errors_by_reason, delivery.DELIVERY_ERRORS_BY_REASON_SQL),
     (delivery.producer_audit_write, delivery.PRODUCER_AUDIT_WRITE_SQL),
     (delivery.run_exit_summary, delivery.RUN_EXIT_SUMMARY_SQL),
+    (delivery.hourly_delivery_rates, delivery.HOURLY_DELIVERY_RATES_SQL),
     (health.reconcile_by_type, health.RECONCILE_BY_TYPE_SQL),
     (health.reconcile_by_team, health.RECONCILE_BY_TEAM_SQL),
     (health.reconcile_by_client, health.RECONCILE_BY_CLIENT_SQL),
