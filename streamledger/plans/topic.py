@@ -12,8 +12,9 @@ from streamledger.sources.tables import read_table
 OFFSET_BUCKET = 1 << 20
 
 
-def offset_bucket(col: str = "offset"):
-    return F.floor(F.col(col) / F.lit(OFFSET_BUCKET))
+def offset_bucket(width: int = OFFSET_BUCKET, col: str = "offset"):
+    """Range of `width` consecutive offsets that a row falls in."""
+    return F.floor(F.col(col) / F.lit(width))
 
 
 def topic_duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +39,7 @@ GROUP BY key, value HAVING count(*) >= 2
 """
 
 
-def partition_offset_summary(spark: SparkSession, tables: str) -> DataFrame:
+def partition_offset_summary(spark: SparkSession, tables: str, offset_range: int = OFFSET_BUCKET) -> DataFrame:
     """Per topic partition: records, offset range, missing offsets, time range, and records
     whose timestamp runs behind an earlier offset."""
     m = read_table(spark, tables, "ticket_messages").select("partition", "offset", "timestamp")
@@ -49,7 +50,7 @@ def partition_offset_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
-    behind = max_before(m, ["partition"], ["offset"], "timestamp", offset_bucket(), "_prev_max")
+    behind = max_before(m, ["partition"], ["offset"], "timestamp", offset_bucket(offset_range), "_prev_max")
     late = behind.groupBy("partition").agg(F.count_if(F.col("timestamp") < F.col("_prev_max")).alias("out_of_order"))
     j = base.join(late, "partition", "left")
     return j.select(
@@ -77,10 +78,10 @@ FROM r GROUP BY "partition"
 """
 
 
-def offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, tables: str, offset_range: int = OFFSET_BUCKET) -> DataFrame:
     """Every maximal run of absent offsets between a partition's first and last record."""
     m = read_table(spark, tables, "ticket_messages").select("partition", "offset")
-    prev = previous_in_order(m, ["partition"], ["offset"], "offset", offset_bucket(), "_prev")
+    prev = previous_in_order(m, ["partition"], ["offset"], "offset", offset_bucket(offset_range), "_prev")
     gaps = prev.where(F.col("offset") - F.col("_prev") > 1)
     return gaps.select(
         "partition",

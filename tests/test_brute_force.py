@@ -107,6 +107,7 @@ def test_audit_counter_resets(spark, request, folder):
             prev = conf
     exp = pd.DataFrame(out, columns=["snapshot_id", "path", "written_at", "previous_confirmed", "confirmed"])
     assert spark_rows(audit.audit_counter_resets(spark, tables)) == rows(exp)
+    assert spark_rows(audit.audit_counter_resets(spark, tables, range_hours=1)) == rows(exp)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -34,3 +34,12 @@ def test_matches_reference_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     got = job(spark, tables)
     assert spark_rows(got) == duckdb_rows(sql, tables, got.columns)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_offset_work_split_into_small_ranges(spark, request, folder):
+    """Tiny offset ranges force most answers across a range boundary."""
+    tables = request.getfixturevalue(folder)
+    for job, sql in [(topic.partition_offset_summary, topic.PARTITION_OFFSET_SUMMARY_SQL), (topic.offset_gaps, topic.OFFSET_GAPS_SQL)]:
+        got = job(spark, tables, offset_range=7)
+        assert spark_rows(got) == duckdb_rows(sql, tables, got.columns)
