@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.tickets import TICKET_FIELDS, TOPIC
 from streamledger.operators.messages import ticket_json
+from streamledger.operators.numbering import with_consecutive_ids
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, stream_table
 from streamledger.sources.topic import write_topic
@@ -35,6 +36,22 @@ def outbox_records(outbox: DataFrame, topic: str = TOPIC) -> DataFrame:
     )
 
 
+def first_attempt_id(spark: SparkSession, log_path: str, batch_id: int) -> int:
+    """The first attempt id of a batch: one past the last id of earlier batches.
+
+    Each batch records its next free id in a small side index (`_next/batch_id=N`), so a
+    replayed batch gets the same ids and no pass over the whole log is needed.
+    """
+    index = f"{log_path}/_next"
+    earlier = [
+        int(n.split("=", 1)[1]) for n in fs.list_names(spark, index)
+        if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id
+    ]
+    if not earlier:
+        return 0
+    return spark.read.parquet(batch_folder(index, max(earlier))).first()["next_attempt_id"]
+
+
 def publish_batch(
     outbox: DataFrame,
     batch_id: int,
@@ -43,12 +60,16 @@ def publish_batch(
     topic: str = TOPIC,
     log_path: str | None = None,
     kafka_options: Mapping[str, str] | None = None,
+    producer_id: int = 0,
+    run_id: int = 0,
 ) -> str:
     """Publish one batch of outbox rows and log its outcome; returns the status.
 
-    With envelope files each batch id owns one folder, so a replayed batch rewrites the
-    same records instead of adding copies.
+    The log has the delivery log's columns, one row per record with a unique attempt id,
+    so the delivery counters run on it directly. With envelope files each batch id owns
+    one folder, so a replayed batch rewrites the same records instead of adding copies.
     """
+    spark = outbox.sparkSession
     recs = outbox_records(outbox, topic).persist()
     sent_at = _dt.datetime.now(_dt.timezone.utc)
     status, error = "confirmed", None
@@ -63,9 +84,12 @@ def publish_batch(
         status, error = "error", str(exc)[:2000]
     outcome_at = _dt.datetime.now(_dt.timezone.utc)
     if log_path:
-        log = recs.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.monotonically_increasing_id().alias("attempt_id"),
+        first = first_attempt_id(spark, log_path, batch_id)
+        numbered = with_consecutive_ids(recs, first, "attempt_id")
+        log = numbered.select(
+            "attempt_id",
+            F.lit(producer_id).cast("long").alias("producer_id"),
+            F.lit(run_id).cast("long").alias("run_id"),
             "ticket_id",
             "client_id",
             "type",
@@ -77,6 +101,11 @@ def publish_batch(
             F.lit(error).cast("string").alias("error"),
         )
         log.write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
+        written = spark.read.parquet(batch_folder(log_path, batch_id)).agg(F.max("attempt_id")).first()[0]
+        nxt = first if written is None else written + 1
+        spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(
+            batch_folder(f"{log_path}/_next", batch_id)
+        )
     recs.unpersist()
     return status
 
@@ -98,11 +127,17 @@ def start_publish(
     topic: str = TOPIC,
     log_path: str | None = None,
     trigger: Mapping[str, object] | None = None,
+    producer_id: int = 0,
+    run_id: int | None = None,
 ) -> StreamingQuery:
-    """Publish a streamed outbox after each micro-batch, with progress in the checkpoint."""
+    """Publish a streamed outbox after each micro-batch, with progress in the checkpoint.
+
+    `run_id` marks this start of the publisher in the log (default: start time in ms).
+    """
+    run = run_id if run_id is not None else int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1000)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        publish_batch(df, batch_id, topic_path, servers, topic, log_path)
+        publish_batch(df, batch_id, topic_path, servers, topic, log_path, producer_id=producer_id, run_id=run)
 
     w = outbox.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()

@@ -63,3 +63,12 @@ def test_latest_before_is_strict_and_exact(spark):
         c = [(et, eid) for eg, et, eid in events if eg == g and et < t]
         want[pid] = max(c) if c else None
     assert got == want
+
+
+def test_consecutive_ids_span_partitions(spark):
+    from streamledger.operators.numbering import with_consecutive_ids
+
+    df = spark.range(0, 1000, numPartitions=7).persist()
+    got = with_consecutive_ids(df, 50, "n").collect()
+    assert sorted(r.n for r in got) == list(range(50, 1050))
+    assert len({(r.id, r.n) for r in got}) == 1000
