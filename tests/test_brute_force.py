@@ -377,3 +377,42 @@ def test_resumed_totals_equal_one_pass(spark, request, folder):
     earlier = delivery.producer_totals(log.where(F.col("run_id") <= cut))
     merged = merge_counters(earlier, delivery.producer_totals(log.where(F.col("run_id") > cut)), ["producer_id"])
     assert spark_rows(merged) == spark_rows(delivery.producer_totals(log))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_publish_round_trip(spark, request, folder):
+    """Published values parse back to exactly the outbox rows, one record per row."""
+    from pyspark.sql import functions as F
+
+    from streamledger.functions.tickets import TICKET_SCHEMA
+    from streamledger.streaming.publish import ticket_publish
+
+    tables = request.getfixturevalue(folder)
+    out = ticket_publish(spark, tables)
+    back = out.select("key", "topic", F.from_json(F.col("value").cast("string"), TICKET_SCHEMA).alias("t")).select("key", "topic", "t.*")
+    outbox = load(tables, "outbox_tickets")
+    fields = ["ticket_id", "client_id", "creation_date", "request", "type", "priority"]
+    assert spark_rows(back.select(*fields)) == rows(outbox, fields)
+    assert {r.topic for r in back.select("topic").distinct().collect()} == {"client_tickets"}
+    assert back.where("(key IS NULL) <> (client_id IS NULL)").count() == 0
+    assert back.where("CAST(key AS STRING) <> CAST(client_id AS STRING)").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_backfill_then_nothing_left(spark, request, scratch, folder):
+    import shutil
+
+    from streamledger.plans.ingest import backfill_lake, backfill_rows
+
+    tables = request.getfixturevalue(folder)
+    lake_dir = f"{scratch}/lake"
+    import os
+
+    os.makedirs(lake_dir)
+    shutil.copy(f"{tables}/lake_tickets.parquet", f"{lake_dir}/part-original.parquet")
+    msgs = spark.read.parquet(f"{tables}/ticket_messages.parquet")
+    before = spark.read.parquet(lake_dir).count()
+    missing = backfill_rows(msgs, spark.read.parquet(lake_dir)).count()
+    backfill_lake(spark, msgs, lake_dir)
+    assert spark.read.parquet(lake_dir).count() == before + missing
+    assert backfill_rows(msgs, spark.read.parquet(lake_dir)).count() == 0
