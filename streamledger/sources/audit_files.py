@@ -56,7 +56,7 @@ def _doc_fields() -> str:
 
 
 def read_audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read overwritten-in-place audit files, one whole file per row, and judge each.
+    """Read overwritten-in-place audit files, one whole file per row, and assess each.
 
     Every expected path gives one row: a missing file is NOT_STARTED with confirmed 0, a
     damaged one READ_ERROR with confirmed 0, as the monitor treats them.
@@ -67,13 +67,13 @@ def read_audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         bodies = spark.read.text(present, wholetext=True).select(
             F.input_file_name().alias("_file"), F.col("value").alias("body")
         )
-        judged = with_audit_fields(bodies.join(expected, "_file", "inner")).drop("_file", "body")
+        assessed = with_audit_fields(bodies.join(expected, "_file", "inner")).drop("_file", "body")
     else:
-        judged = spark.createDataFrame(
+        assessed = spark.createDataFrame(
             [], "path string, audit_state string, confirmed bigint, last_update string, audit_time string"
         )
     expected = expected.drop("_file")
-    out = expected.join(judged, "path", "left")
+    out = expected.join(assessed, "path", "left")
     return out.select(
         "path",
         F.coalesce("audit_state", F.lit(NOT_STARTED)).alias("audit_state"),

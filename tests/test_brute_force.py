@@ -54,7 +54,7 @@ def read_doc(body):
     return d if isinstance(d, dict) else None
 
 
-def judge(body):
+def assess(body):
     d = read_doc(body)
     if d is None:
         return "READ_ERROR", 0, None
@@ -75,10 +75,10 @@ def time_of_day(text):
 def current_state_frame(tables):
     s = load(tables, "audit_snapshots").sort_values(["written_at", "snapshot_id"])
     cur = s.groupby("path").tail(1).copy()
-    judged = cur["body"].map(judge)
-    cur["audit_state"] = [j[0] for j in judged]
-    cur["confirmed"] = [j[1] for j in judged]
-    cur["last_update"] = [j[2] for j in judged]
+    assessed = cur["body"].map(assess)
+    cur["audit_state"] = [j[0] for j in assessed]
+    cur["confirmed"] = [j[1] for j in assessed]
+    cur["last_update"] = [j[2] for j in assessed]
     cur["audit_time"] = cur["last_update"].map(time_of_day)
     return cur
 
@@ -99,7 +99,7 @@ def test_audit_counter_resets(spark, request, folder):
     for path, g in s.groupby("path"):
         prev = None
         for r in g.itertuples():
-            state, conf, _ = judge(r.body)
+            state, conf, _ = assess(r.body)
             if state != "OK":
                 continue
             if prev is not None and conf < prev:

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from that SQL."""
+"""Each job that has an equivalent SQL statement returns exactly the rows DuckDB computes from it."""
 
 import pytest
 
