@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against straightforward pandas versions.
+"""Jobs without an equivalent SQL statement, checked against straightforward pandas versions.
 
 Topic payloads are parsed by Spark (the parse rules have their own tests in
 test_messages.py); everything after the parse is recomputed here row by row.

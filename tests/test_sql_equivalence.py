@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small", "medium", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_equivalent_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     got = job(spark, tables)
     assert spark_rows(got) == duckdb_rows(sql, tables, got.columns)
