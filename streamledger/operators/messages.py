@@ -47,8 +47,10 @@ def tickets_from_messages(messages: DataFrame, keep: Sequence[str] = (), schema:
     """One row per message: the kept envelope columns, then the ticket fields.
 
     A tombstone or an unparseable payload yields a row of NULL fields, never a lost row.
+    The JSON reader decodes the bytes as UTF-8 itself, turning invalid sequences into
+    U+FFFD, so the payload is not repaired separately before parsing.
     """
-    parsed = messages.select(*keep, parse_payload(payload_text("value"), schema).alias("_t"))
+    parsed = messages.select(*keep, parse_payload(F.col("value").cast("string"), schema).alias("_t"))
     return parsed.select(*keep, *[F.col(f"_t.{f.name}").alias(f.name) for f in schema.fields])
 
 
