@@ -101,8 +101,7 @@ def publish_batch(
             F.lit(error).cast("string").alias("error"),
         )
         log.write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
-        written = spark.read.parquet(batch_folder(log_path, batch_id)).agg(F.max("attempt_id")).first()[0]
-        nxt = first if written is None else written + 1
+        nxt = first + recs.count()
         spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(
             batch_folder(f"{log_path}/_next", batch_id)
         )
