@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -53,6 +54,14 @@ PRODUCER_OPTIONS = {
 }
 
 
+# Spark's Kafka connector for Spark 4 / Scala 2.13; it must be on the cluster's classpath.
+KAFKA_PACKAGE = "org.apache.spark:spark-sql-kafka-0-10_2.13"
+
+
+def _kafka_missing(exc: AnalysisException) -> RuntimeError:
+    return RuntimeError(f"the Kafka source/sink is not available; add the {KAFKA_PACKAGE} package: {exc}")
+
+
 def read_topic(
     spark: SparkSession,
     servers: str,
@@ -72,7 +81,12 @@ def read_topic(
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
     for k, v in opts.items():
         reader = reader.option(k, v)
-    return reader.load()
+    try:
+        return reader.load()
+    except AnalysisException as exc:
+        if "kafka" in str(exc).lower():
+            raise _kafka_missing(exc) from exc
+        raise
 
 
 def write_topic(messages: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None) -> None:
@@ -81,7 +95,12 @@ def write_topic(messages: DataFrame, servers: str, topic: str, options: Mapping[
     w = w.option("topic", topic)
     for k, v in {**PRODUCER_OPTIONS, **(options or {})}.items():
         w = w.option(k, v)
-    w.save()
+    try:
+        w.save()
+    except AnalysisException as exc:
+        if "kafka" in str(exc).lower():
+            raise _kafka_missing(exc) from exc
+        raise
 
 
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:

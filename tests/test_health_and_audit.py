@@ -139,3 +139,30 @@ def test_file_report_over_audit_files(spark, scratch):
         f.write(GOOD[:30])
     r = file_health_report(spark, [good, missing], lake).first()
     assert (r.confirmed, r.audit_state, r.audit_time) == (2, "READ_ERROR", "10:00:00")
+
+
+def test_keyed_reconcile_reaches_every_status(spark):
+    from streamledger.operators.reconcile import count_stored, reconcile
+
+    # made-up per-type confirmations and lake rows: one key per status, a NULL key on both
+    # sides, and keys present on one side only
+    confirmed = spark.createDataFrame(
+        [("IN", 5), ("LAG", 10), ("AHEAD", 10), ("GHOST", 0), (None, 3), ("ONLY_SENT", 2)], "k string, confirmed long"
+    )
+    lake_rows = [("IN",)] * 5 + [("LAG",)] * 4 + [("AHEAD",)] * 30 + [("GHOST",)] * 21 + [(None,)] * 3 + [("ONLY_STORED",)] * 20
+    lake = spark.createDataFrame(lake_rows, "k string")
+    waiting = spark.createDataFrame([("WAIT", 0)], "k string, confirmed long")
+    got = {
+        r.k: (r.confirmed, r.stored, r.diff, r.status)
+        for r in reconcile(confirmed.unionByName(waiting), count_stored(lake, ["k"]), ["k"]).collect()
+    }
+    assert got == {
+        "IN": (5, 5, 0, "IN_SYNC"),
+        "LAG": (10, 4, 6, "LAG"),
+        "AHEAD": (10, 30, -20, "SINK_AHEAD"),
+        "GHOST": (0, 21, -21, "GHOST_DATA"),
+        None: (3, 3, 0, "IN_SYNC"),
+        "ONLY_SENT": (2, 0, 2, "LAG"),
+        "ONLY_STORED": (0, 20, -20, "SINK_AHEAD"),
+        "WAIT": (0, 0, 0, "WAITING"),
+    }

@@ -22,3 +22,16 @@ def test_producer_delivery_settings():
 
 def test_envelope_matches_the_kafka_source_rows():
     assert ENVELOPE_COLUMNS == ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+def test_missing_kafka_connector_is_reported_clearly(spark):
+    import pytest
+
+    from streamledger.sources.topic import read_topic
+
+    try:
+        df = read_topic(spark, "localhost:9", "client_tickets")
+    except RuntimeError as exc:
+        assert "spark-sql-kafka" in str(exc)
+    else:
+        pytest.skip(f"a Kafka connector is installed: {df}")
