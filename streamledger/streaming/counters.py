@@ -46,8 +46,13 @@ def start_delivery_counters(
     return with_trigger(w, trigger).start()
 
 
+COUNTER_SCHEMA = "sent_attempts bigint, confirmed bigint, errors bigint, start_time timestamp, last_update timestamp"
+
+
 def read_running_counters(spark: SparkSession, out: str, keys: Sequence[str] = ("producer_id",)) -> DataFrame:
-    return read_latest_per_key(spark, out, keys, COUNTER_COLUMNS)
+    """The latest counters of every key written so far (empty before the first batch)."""
+    key_schema = ", ".join(f"{k} bigint" for k in keys)
+    return read_latest_per_key(spark, out, keys, COUNTER_COLUMNS, f"{key_schema}, {COUNTER_SCHEMA}")
 
 
 def delivery_counters_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,4 +126,4 @@ def team_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     root = fs.job_dir(spark, "team_counts_stream")
     q = start_team_counts(stream_table(spark, tables, "ticket_messages"), f"{root}/counts", f"{root}/checkpoint", trigger=DRAIN)
     await_drained(q)
-    return read_latest_per_key(spark, f"{root}/counts", ["support_team"], ["records"])
+    return read_latest_per_key(spark, f"{root}/counts", ["support_team"], ["records"], "support_team string, records bigint")

@@ -43,8 +43,19 @@ def versioned_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest_per_key(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """From a folder of per-batch updates, the newest row of each key."""
+def read_latest_per_key(
+    spark: SparkSession,
+    root: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    empty_schema: str | None = None,
+) -> DataFrame:
+    """From a folder of per-batch updates, the newest row of each key.
+
+    Before any batch has written, the result is empty with `empty_schema`.
+    """
+    if empty_schema is not None and not fs.visible_names(spark, root):
+        return spark.createDataFrame([], empty_schema)
     df = spark.read.parquet(root)
     latest = F.max(F.struct("batch_id", *values)).alias("_r")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
