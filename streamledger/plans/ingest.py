@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 from streamledger.functions.tickets import KNOWN_TYPES, LAKE_COLUMNS, TICKET_FIELDS, TOPIC, is_known_type
 from streamledger.functions.times import utc_day
+from streamledger.functions.unicode_forms import canonical_variants
 from streamledger.operators.enrich import all_null_ticket, null_field_count, routed_tickets, stamp, ticket_etl
 from streamledger.sources import fs
 from streamledger.sources.lake import append_lake, read_lake
@@ -97,23 +95,22 @@ def payload_quality_by_partition(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-@pandas_udf(BooleanType())
-def _nfc_is_known(labels: pd.Series) -> pd.Series:
-    import unicodedata
-
-    known = set(KNOWN_TYPES)
-    return labels.map(lambda s: s is not None and unicodedata.normalize("NFC", s) in known)
+def known_type_spellings() -> list[str]:
+    """Every spelling whose NFC form is one of the known type labels."""
+    return sorted(set().union(*(canonical_variants(t) for t in KNOWN_TYPES)))
 
 
 def unrouted_type_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Type labels outside the five known ones, with their record counts and whether they
     only differ from a known label by Unicode form.
 
-    Labels are counted first; the Unicode check runs on the few distinct labels only.
+    The Unicode test is a JVM-side `isin` against the known labels' spellings, computed
+    once from the five labels themselves.
     """
     t = routed_tickets(read_table(spark, tables, "ticket_messages"), TOPIC)
     odd = t.where(~is_known_type("type")).groupBy("type").agg(F.count(F.lit(1)).alias("records"))
-    return odd.select("type", "records", F.coalesce(_nfc_is_known("type"), F.lit(False)).alias("nfc_equal_known"))
+    nfc_known = F.coalesce(F.col("type").isin(*known_type_spellings()), F.lit(False))
+    return odd.select("type", "records", nfc_known.alias("nfc_equal_known"))
 
 
 def team_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
