@@ -12,7 +12,7 @@ from streamledger.operators import counters as C
 from streamledger.operators.audit import NOT_STARTED, OK, READ_ERROR, audit_current_state
 from streamledger.operators.reconcile import count_stored, reconcile
 from streamledger.sources.audit_files import read_audit_files
-from streamledger.sources.lake import AVAILABLE, read_lake
+from streamledger.sources.lake import count_lake
 from streamledger.sources.tables import read_table, table_path
 
 REPORT_COLUMNS = ("confirmed", "stored", "diff", "status", "audit_state", "lake_state", "audit_time", "checked_at")
@@ -28,6 +28,7 @@ def health_report_frame(
 
     confirmed sums the current audit files (damaged ones count 0); stored counts every
     committed lake row. A missing or unreadable lake is a state with stored 0, not an error.
+    The lake is counted when the report is built, so its state is known then.
     """
     cur = audit_current_state(snapshots)
     latest = F.struct("written_at", "snapshot_id", "audit_time")
@@ -60,8 +61,8 @@ def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_b
         F.count_if(F.col("audit_state") != OK).alias("_bad"),
         F.max(F.when(F.col("audit_state") == OK, latest)).alias("_latest"),
     )
-    lake, lake_state = read_lake(spark, lake_path)
-    stored = count_stored(lake).scalar() if lake_state == AVAILABLE else F.lit(0)
+    stored_rows, lake_state = count_lake(spark, lake_path)
+    stored = F.lit(stored_rows)
     audit_state = (
         F.when(F.col("_paths") == 0, F.lit(NOT_STARTED)).when(F.col("_bad") > 0, F.lit(READ_ERROR)).otherwise(F.lit(OK))
     )

@@ -48,6 +48,21 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA)
         return empty, UNREADABLE
 
 
+def count_lake(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Committed lake rows and the lake state; a file Spark fails to read makes the lake
+    UNREADABLE with 0 rows instead of failing the caller. Only the row count comes back
+    to the driver."""
+    lake, state = read_lake(spark, path)
+    if state != AVAILABLE:
+        return 0, state
+    try:
+        return lake.count(), AVAILABLE
+    except Exception as exc:  # only damaged files become a state; anything else propagates
+        if "FAILED_READ_FILE" in str(exc):
+            return 0, UNREADABLE
+        raise
+
+
 def append_lake(rows: DataFrame, path: str) -> None:
     """Append a batch of enriched tickets to the lake (one Spark job, atomic commit)."""
     rows.write.mode("append").parquet(path)

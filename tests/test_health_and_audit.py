@@ -166,3 +166,15 @@ def test_keyed_reconcile_reaches_every_status(spark):
         "ONLY_STORED": (0, 20, -20, "SINK_AHEAD"),
         "WAIT": (0, 0, 0, "WAITING"),
     }
+
+
+def test_report_on_a_damaged_lake_is_a_state(spark, scratch):
+    import os
+
+    lake = f"{scratch}/lake"
+    os.makedirs(lake)
+    # made-up damaged data file: random bytes under a Parquet name
+    with open(f"{lake}/part-00000.parquet", "wb") as f:
+        f.write(os.urandom(512))
+    r = health_report_frame(spark, snapshots(spark, []), lake).first()
+    assert (r.stored, r.lake_state, r.status) == (0, "UNREADABLE", "WAITING")
