@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.operators.audit import AUDIT_DOC_SCHEMA, NOT_STARTED, with_audit_fields
+from streamledger.operators.audit import AUDIT_DOC_SCHEMA, NOT_STARTED, READ_ERROR, with_audit_fields
 from streamledger.sources import fs
 
 
@@ -46,37 +46,37 @@ def read_audit_documents(spark: SparkSession, root: str, key: str = "producer_id
     """The newest complete set of documents: `key`, raw `value` and the parsed `doc`."""
     path = latest_complete_version(spark, root)
     if path is None:
-        return spark.createDataFrame([], f"{key} bigint, value string, doc struct<{_doc_fields()}>")
-    df = spark.read.text(path)
+        df = spark.createDataFrame([], f"value string, {key} bigint")
+    else:
+        df = spark.read.text(path)
     return df.select(F.col(key).cast("bigint").alias(key), "value", F.from_json("value", AUDIT_DOC_SCHEMA).alias("doc"))
 
 
-def _doc_fields() -> str:
-    return AUDIT_DOC_SCHEMA.replace(" string", ": string").replace(" bigint", ": bigint").replace(" struct<", ": struct<")
-
-
 def read_audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read overwritten-in-place audit files, one whole file per row, and assess each.
 
     Every expected path gives one row: a missing file is NOT_STARTED with confirmed 0, a
-    damaged one READ_ERROR with confirmed 0, as the monitor treats them.
+    damaged or zero-byte one READ_ERROR with confirmed 0, as the monitor treats them.
     """
-    expected = spark.createDataFrame([(p, fs.qualify(spark, p)) for p in paths], "path string, _file string")
-    present = [p for p in paths if fs.exists(spark, p)]
+    present = {p for p in paths if fs.exists(spark, p)}
+    expected = spark.createDataFrame(
+        [(p, fs.qualify(spark, p), p in present) for p in paths], "path string, _file string, _present boolean"
+    )
     if present:
-        bodies = spark.read.text(present, wholetext=True).select(
+        bodies = spark.read.text(sorted(present), wholetext=True).select(
             F.input_file_name().alias("_file"), F.col("value").alias("body")
         )
-        assessed = with_audit_fields(bodies.join(expected, "_file", "inner")).drop("_file", "body")
+        assessed = with_audit_fields(bodies.join(expected.drop("_present"), "_file", "inner")).drop("_file", "body")
     else:
         assessed = spark.createDataFrame(
             [], "path string, audit_state string, confirmed bigint, last_update string, audit_time string"
         )
-    expected = expected.drop("_file")
-    out = expected.join(assessed, "path", "left")
+    out = expected.drop("_file").join(assessed, "path", "left")
+    # a file that exists but yields no text (zero bytes) is damaged, not absent
+    missing_state = F.when(F.col("_present"), F.lit(READ_ERROR)).otherwise(F.lit(NOT_STARTED))
     return out.select(
         "path",
-        F.coalesce("audit_state", F.lit(NOT_STARTED)).alias("audit_state"),
+        F.coalesce("audit_state", missing_state).alias("audit_state"),
         F.coalesce("confirmed", F.lit(0)).cast("long").alias("confirmed"),
         "last_update",
         "audit_time",

@@ -90,12 +90,14 @@ def test_audit_body_states(spark, body, state, confirmed):
 
 def test_audit_files_on_disk(spark, scratch):
     good, bad, missing = f"{scratch}/good.json", f"{scratch}/bad.json", f"{scratch}/missing.json"
+    empty = f"{scratch}/empty.json"
     with open(good, "w") as f:
         f.write(GOOD)
     with open(bad, "w") as f:
         f.write(GOOD[:40])
-    got = {r.path: (r.audit_state, r.confirmed) for r in read_audit_files(spark, [good, bad, missing]).collect()}
-    assert got == {good: ("OK", 2), bad: ("READ_ERROR", 0), missing: ("NOT_STARTED", 0)}
+    open(empty, "w").close()
+    got = {r.path: (r.audit_state, r.confirmed) for r in read_audit_files(spark, [good, bad, missing, empty]).collect()}
+    assert got == {good: ("OK", 2), bad: ("READ_ERROR", 0), missing: ("NOT_STARTED", 0), empty: ("READ_ERROR", 0)}
 
 
 def snapshots(spark, rows):
