@@ -1,2 +1,3 @@
 """DataFrame -> DataFrame operators: messages, enrichment, counters, reconciliation,
-ordered windows over large groups, quantiles and audit documents."""
+ordered windows over large groups and the as-of join, quantiles, audit documents and
+consecutive numbering."""

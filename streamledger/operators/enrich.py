@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamledger.functions.routing import route_expr
@@ -51,7 +51,7 @@ def ticket_etl(messages: DataFrame, topic: str | None = TOPIC, at: _dt.datetime
     return stamp(routed_tickets(messages, topic), at=at).select(*LAKE_COLUMNS)
 
 
-def all_null_ticket():
+def all_null_ticket() -> Column:
     """True when all six ticket fields are NULL."""
     cond = None
     for f in TICKET_FIELDS:
@@ -60,7 +60,7 @@ def all_null_ticket():
     return cond
 
 
-def null_field_count():
+def null_field_count() -> Column:
     """Number of NULL ticket fields, 0 to 6."""
     total = None
     for f in TICKET_FIELDS:
