@@ -62,6 +62,18 @@ def lake_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+LAKE_DEDUP_SQL = """
+SELECT ticket_id, client_id, creation_date, request, type, priority, support_team, last_processed_at, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY ticket_id) AS copies,
+             row_number() OVER (PARTITION BY ticket_id
+                                ORDER BY last_processed_at, creation_date NULLS FIRST, request NULLS FIRST,
+                                         type NULLS FIRST, priority NULLS FIRST, client_id NULLS FIRST,
+                                         support_team NULLS FIRST) AS pick
+      FROM lake_tickets WHERE ticket_id IS NOT NULL)
+WHERE pick = 1
+"""
+
+
 def lake_counts_by_team_priority(spark: SparkSession, tables: str) -> DataFrame:
     """Stored rows per support team and priority."""
     lake = read_table(spark, tables, "lake_tickets")

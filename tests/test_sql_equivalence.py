@@ -20,6 +20,7 @@ CASES = [
     (health.daily_delivery_completeness, health.DAILY_DELIVERY_COMPLETENESS_SQL),
     (lake.lake_duplicate_tickets, lake.LAKE_DUPLICATE_TICKETS_SQL),
     (lake.lake_counts_by_team_priority, lake.LAKE_COUNTS_BY_TEAM_PRIORITY_SQL),
+    (lake.lake_dedup, lake.LAKE_DEDUP_SQL),
     (lake.client_ticket_counts, lake.CLIENT_TICKET_COUNTS_SQL),
     (topic.topic_duplicate_records, topic.TOPIC_DUPLICATE_RECORDS_SQL),
     (topic.partition_offset_summary, topic.PARTITION_OFFSET_SUMMARY_SQL),
