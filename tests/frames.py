@@ -38,12 +38,14 @@ def rows(pdf: pd.DataFrame, columns=None) -> list[tuple]:
 
 
 def spark_rows(df, columns=None) -> list[tuple]:
+    # toPandas renders timestamps as naive wall-clock times of the session time zone
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
     pdf = df.toPandas()
     for c in pdf.columns:
         if str(pdf[c].dtype).startswith("datetime64"):
             s = pdf[c]
             if getattr(s.dt, "tz", None) is None:
-                pdf[c] = s.dt.tz_localize("UTC")
+                pdf[c] = s.dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT")
     return rows(pdf, columns)
 
 
