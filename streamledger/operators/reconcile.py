@@ -28,6 +28,13 @@ def reconcile(
     (already aggregated, so the join moves one row per key). Keys match null-safely:
     a NULL key is its own group on both sides.
     """
+    if not keys:
+        # one global row each: combine them with a scalar subquery, not a join
+        total_stored = stored.agg(F.coalesce(F.sum("stored"), F.lit(0))).scalar()
+        out = confirmed.agg(F.coalesce(F.sum("confirmed"), F.lit(0)).cast("long").alias("confirmed")).select(
+            "confirmed", total_stored.cast("long").alias("stored")
+        )
+        return classify(out, audit_batch_size)
     c = confirmed.alias("c")
     s = stored.alias("s")
     cond = None

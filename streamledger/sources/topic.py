@@ -103,6 +103,29 @@ def write_topic(messages: DataFrame, servers: str, topic: str, options: Mapping[
         raise
 
 
+def stream_to_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str, options: Mapping[str, str] | None = None):
+    """Continuously publish a stream of (key, value) rows with the producer delivery settings.
+
+    Progress is kept in `checkpoint`; Spark's Kafka sink is at-least-once, so a replayed
+    micro-batch may publish some records twice.
+    """
+    w = (
+        messages.select("key", "value")
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    for k, v in {**PRODUCER_OPTIONS, **(options or {})}.items():
+        w = w.option(k, v)
+    try:
+        return w.start()
+    except AnalysisException as exc:
+        if "kafka" in str(exc).lower():
+            raise _kafka_missing(exc) from exc
+        raise
+
+
 def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of envelope files (an archived or offline topic)."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)

@@ -416,3 +416,19 @@ def test_backfill_then_nothing_left(spark, request, scratch, folder):
     backfill_lake(spark, msgs, lake_dir)
     assert spark.read.parquet(lake_dir).count() == before + missing
     assert backfill_rows(msgs, spark.read.parquet(lake_dir)).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_counters_without_keys_sum_the_runs(spark, request, folder):
+    from pyspark.sql import functions as F
+
+    from streamledger.operators.counters import delivery_counters
+
+    tables = request.getfixturevalue(folder)
+    log = spark.read.parquet(f"{tables}/delivery_log.parquet")
+    total = delivery_counters(log).first()
+    runs = delivery_counters(log, ["producer_id", "run_id"]).agg(
+        *[F.sum(c).alias(c) for c in ("sent_attempts", "confirmed", "errors", "pending")],
+        F.min("start_time").alias("start_time"), F.max("last_update").alias("last_update"),
+    ).first()
+    assert total.asDict() == runs.asDict()

@@ -180,3 +180,14 @@ def test_report_on_a_damaged_lake_is_a_state(spark, scratch):
         f.write(os.urandom(512))
     r = health_report_frame(spark, snapshots(spark, []), lake).first()
     assert (r.stored, r.lake_state, r.status) == (0, "UNREADABLE", "WAITING")
+
+
+def test_global_reconcile_without_keys(spark):
+    from streamledger.operators.reconcile import count_stored, reconcile
+
+    confirmed = spark.createDataFrame([(7,), (5,)], "confirmed long")
+    lake = spark.createDataFrame([("a",)] * 40, "ticket_id string")
+    r = reconcile(confirmed, count_stored(lake), []).first()
+    assert (r.confirmed, r.stored, r.diff, r.status) == (12, 40, -28, "GHOST_DATA")
+    plan = reconcile(confirmed, count_stored(lake), [])._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
