@@ -51,3 +51,18 @@ def test_windows_over_large_groups_are_split_by_range(spark, small):
         # windows over records carry the range column; the only others run over one row per range
         ranged = [k for k in keys if "_bk" in k]
         assert ranged and len(ranged) >= len(keys) - 1
+
+
+BATCH_JOBS = [
+    name for name in sorted(__import__("streamledger.jobs", fromlist=["JOBS"]).JOBS)
+    if not name.endswith("_stream") and name not in ("lake_health_monitor", "topic_raw_archive", "ticket_stream_ingest_dedup")
+]
+
+
+def test_no_job_runs_python_or_pairs_all_rows(spark, small):
+    from streamledger.jobs import JOBS
+
+    for name in BATCH_JOBS:
+        plan = executed(JOBS[name](spark, small))
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, f"{name} plans {bad}"
