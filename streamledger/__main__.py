@@ -4,6 +4,7 @@
     python -m streamledger run reconcile_by_type /data/tables --out /data/reports/by_type
     python -m streamledger ingest --servers broker:9092 --lake /data/lake --checkpoint /data/lake_ck
     python -m streamledger monitor /data/tables --out /data/health --checkpoint /data/health_ck
+    python -m streamledger monitor /data/lake --audit-file /data/audit_producer.json --out /data/health --checkpoint /data/ck
 
 Under spark-submit the cluster's master and `spark.checkpoint.dir` apply; `--master`
 is for local runs.
@@ -37,7 +38,8 @@ def _args(argv=None) -> argparse.Namespace:
     ing.add_argument("--max-offsets-per-trigger", type=int, default=None)
 
     mon = sub.add_parser("monitor", help="append a health report every interval until stopped")
-    mon.add_argument("tables")
+    mon.add_argument("tables", help="tables folder (audit writes and lake), or the lake folder with --audit-file")
+    mon.add_argument("--audit-file", action="append", help="audit file overwritten in place; repeat for several")
     mon.add_argument("--out", required=True)
     mon.add_argument("--checkpoint", required=True)
     mon.add_argument("--interval", default="5 seconds")
@@ -64,6 +66,10 @@ def main(argv=None) -> None:
             opts["maxOffsetsPerTrigger"] = str(a.max_offsets_per_trigger)
         stream = read_topic(spark, a.servers, a.topic, opts)
         start_ingest(stream, a.lake, a.checkpoint, a.topic).awaitTermination()
+    elif a.audit_file:
+        from streamledger.streaming.monitor import start_file_monitor
+
+        start_file_monitor(spark, a.audit_file, a.tables, a.out, a.checkpoint, a.interval).awaitTermination()
     else:
         from streamledger.sources.tables import read_table, table_path
         from streamledger.streaming.monitor import start_monitor

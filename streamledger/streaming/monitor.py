@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.health import AUDIT_BATCH_SIZE
-from streamledger.plans.health import REPORT_COLUMNS, health_report_frame
+from streamledger.plans.health import REPORT_COLUMNS, file_health_report, health_report_frame
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, table_path
 from streamledger.streaming.runner import wait_for_folders
@@ -23,21 +23,19 @@ from streamledger.streaming.runner import wait_for_folders
 MONITOR_INTERVAL = "5 seconds"
 
 
-def start_monitor(
+def start_report_ticks(
     spark: SparkSession,
-    audit_source: Callable[[], DataFrame],
-    lake_path: str,
+    report: Callable[[], DataFrame],
     out: str,
     checkpoint: str,
     interval: str = MONITOR_INTERVAL,
-    audit_batch_size: int = AUDIT_BATCH_SIZE,
 ) -> StreamingQuery:
-    """Append a health report to `out/tick=N` at every tick of a clock of its own."""
+    """Build `report()` afresh at every tick of a clock of its own and append it to
+    `out/tick=N`; a replayed tick rewrites its own folder."""
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def tick(_: DataFrame, batch_id: int) -> None:
-        report = health_report_frame(spark, audit_source(), lake_path, audit_batch_size)
-        report.write.mode("overwrite").parquet(f"{out}/tick={batch_id}")
+        report().write.mode("overwrite").parquet(f"{out}/tick={batch_id}")
 
     return (
         clock.writeStream.foreachBatch(tick)
@@ -47,6 +45,36 @@ def start_monitor(
     )
 
 
+def start_monitor(
+    spark: SparkSession,
+    audit_source: Callable[[], DataFrame],
+    lake_path: str,
+    out: str,
+    checkpoint: str,
+    interval: str = MONITOR_INTERVAL,
+    audit_batch_size: int = AUDIT_BATCH_SIZE,
+) -> StreamingQuery:
+    """Health reports over a table of audit writes (`audit_source()` re-read each tick)."""
+    return start_report_ticks(
+        spark, lambda: health_report_frame(spark, audit_source(), lake_path, audit_batch_size), out, checkpoint, interval
+    )
+
+
+def start_file_monitor(
+    spark: SparkSession,
+    audit_paths: list[str],
+    lake_path: str,
+    out: str,
+    checkpoint: str,
+    interval: str = MONITOR_INTERVAL,
+    audit_batch_size: int = AUDIT_BATCH_SIZE,
+) -> StreamingQuery:
+    """Health reports over audit files that producers overwrite in place."""
+    return start_report_ticks(
+        spark, lambda: file_health_report(spark, audit_paths, lake_path, audit_batch_size), out, checkpoint, interval
+    )
+
+
 def read_reports(spark: SparkSession, out: str) -> DataFrame:
     """All appended reports with their tick number."""
     return spark.read.parquet(out).select("tick", *REPORT_COLUMNS)
