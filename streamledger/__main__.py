@@ -3,6 +3,7 @@
     python -m streamledger run lake_health_report /data/tables --show 20
     python -m streamledger run reconcile_by_type /data/tables --out /data/reports/by_type
     python -m streamledger ingest --servers broker:9092 --lake /data/lake --checkpoint /data/lake_ck
+    python -m streamledger publish --outbox /data/outbox --servers broker:9092 --log /data/delivery_log --checkpoint /data/pub_ck
     python -m streamledger monitor /data/tables --out /data/health --checkpoint /data/health_ck
     python -m streamledger monitor /data/lake --audit-file /data/audit_producer.json --out /data/health --checkpoint /data/ck
 
@@ -37,6 +38,15 @@ def _args(argv=None) -> argparse.Namespace:
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--max-offsets-per-trigger", type=int, default=None)
 
+    pub = sub.add_parser("publish", help="publish an outbox folder as it grows, until stopped")
+    pub.add_argument("--outbox", required=True, help="folder of outbox Parquet files")
+    pub.add_argument("--checkpoint", required=True)
+    pub.add_argument("--log", required=True, help="where the delivery log of each batch goes")
+    pub.add_argument("--servers", help="Kafka brokers; without them records go to --topic-path")
+    pub.add_argument("--topic", default=TOPIC)
+    pub.add_argument("--topic-path", help="folder of envelope files standing in for the topic")
+    pub.add_argument("--producer-id", type=int, default=0)
+
     mon = sub.add_parser("monitor", help="append a health report every interval until stopped")
     mon.add_argument("tables", help="tables folder (audit writes and lake), or the lake folder with --audit-file")
     mon.add_argument("--audit-file", action="append", help="audit file overwritten in place; repeat for several")
@@ -66,6 +76,17 @@ def main(argv=None) -> None:
             opts["maxOffsetsPerTrigger"] = str(a.max_offsets_per_trigger)
         stream = read_topic(spark, a.servers, a.topic, opts)
         start_ingest(stream, a.lake, a.checkpoint, a.topic).awaitTermination()
+    elif a.command == "publish":
+        from streamledger.streaming.publish import start_publish
+
+        if not a.servers and not a.topic_path:
+            raise SystemExit("publish needs --servers or --topic-path")
+        schema = spark.read.parquet(a.outbox).schema
+        outbox = spark.readStream.schema(schema).parquet(a.outbox)
+        start_publish(
+            outbox, a.checkpoint, topic_path=a.topic_path, servers=a.servers, topic=a.topic,
+            log_path=a.log, producer_id=a.producer_id,
+        ).awaitTermination()
     elif a.audit_file:
         from streamledger.streaming.monitor import start_file_monitor
 
