@@ -77,12 +77,12 @@ def main(argv=None) -> None:
         stream = read_topic(spark, a.servers, a.topic, opts)
         start_ingest(stream, a.lake, a.checkpoint, a.topic).awaitTermination()
     elif a.command == "publish":
+        from streamledger.sources.tables import file_stream_reader
         from streamledger.streaming.publish import start_publish
 
         if not a.servers and not a.topic_path:
             raise SystemExit("publish needs --servers or --topic-path")
-        schema = spark.read.parquet(a.outbox).schema
-        outbox = spark.readStream.schema(schema).parquet(a.outbox)
+        outbox = file_stream_reader(spark, spark.read.parquet(a.outbox).schema).parquet(a.outbox)
         start_publish(
             outbox, a.checkpoint, topic_path=a.topic_path, servers=a.servers, topic=a.topic,
             log_path=a.log, producer_id=a.producer_id,

@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from streamledger.sources.tables import file_stream_reader
+
 ENVELOPE_SCHEMA = StructType(
     [
         StructField("key", BinaryType(), True),
@@ -132,8 +134,6 @@ def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a folder of envelope files as if it were the topic; new files are new records."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    """Stream a folder of envelope files as if it were the topic; new files are new records,
+    each read once whatever its modification time."""
+    return file_stream_reader(spark, ENVELOPE_SCHEMA, max_files_per_trigger).parquet(path)
