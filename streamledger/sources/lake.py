@@ -79,14 +79,25 @@ def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     return bool(fs.visible_names(spark, f"{checkpoint}/offsets"))
 
 
+def checkpoint_committed(spark: SparkSession, checkpoint: str) -> bool:
+    """True when a streaming checkpoint has completed at least one batch."""
+    return bool(fs.visible_names(spark, f"{checkpoint}/commits"))
+
+
 def guard_new_checkpoint(spark: SparkSession, lake: str, checkpoint: str) -> None:
-    """Refuse a fresh checkpoint over a lake that already holds data.
+    """Refuse a checkpoint and a lake that do not belong together.
 
     The file sink skips batch ids its log already committed, so a new checkpoint over an
-    old lake would silently drop the first batches.
+    old lake would silently drop the first batches; and a checkpoint that completed
+    batches would not write them again into a lake that lost its sink log.
     """
     if not checkpoint_started(spark, checkpoint) and has_committed_data(spark, lake):
         raise RuntimeError(
             f"lake {lake} already holds data but checkpoint {checkpoint} is new: "
             "resume with the lake's own checkpoint or write to an empty lake"
         )
+    if checkpoint_committed(spark, checkpoint) and "_spark_metadata" not in fs.list_names(spark, lake):
+        raise RuntimeError(
+            f"checkpoint {checkpoint} has completed batches but lake {lake} has no sink log: "
+            "those batches would not be written again; use a new checkpoint and an empty lake"
+        )
