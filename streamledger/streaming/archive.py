@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.times import utc_day
 from streamledger.sources import fs
+from streamledger.sources.lake import guard_new_checkpoint
 from streamledger.sources.tables import stream_table
 from streamledger.sources.topic import ENVELOPE_COLUMNS
 from streamledger.streaming.runner import DRAIN, await_drained, with_trigger
@@ -23,8 +24,10 @@ def start_raw_archive(
     """Append every record with its seven envelope columns and its UTC day, partitioned by day.
 
     The file sink's commit log and the checkpoint make it exactly once across restarts;
-    readers of `out` see committed files only.
+    readers of `out` see committed files only. A checkpoint and archive that do not belong
+    together are refused.
     """
+    guard_new_checkpoint(messages.sparkSession, out, checkpoint)
     rows = messages.select(*ENVELOPE_COLUMNS, utc_day("timestamp").alias("day"))
     w = (
         rows.writeStream.outputMode("append")
