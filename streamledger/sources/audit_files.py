@@ -23,12 +23,17 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:020d}"
 
 
-def write_audit_documents(docs: DataFrame, root: str, version: int, key: str = "producer_id") -> str:
+def write_audit_documents(
+    docs: DataFrame, root: str, version: int, key: str = "producer_id", keep_complete: bool = False
+) -> str:
     """Write one JSON document per `key` (column `value` holds the text) as version `version`.
 
-    Re-running the same version overwrites it, so a replayed batch never adds documents.
+    Re-running the same version replaces it, so a replayed batch never adds documents;
+    with `keep_complete` a version that was already completely written is left as it is.
     """
     path = version_path(root, version)
+    if keep_complete and "_SUCCESS" in fs.list_names(docs.sparkSession, path):
+        return path
     docs.select(key, "value").write.mode("overwrite").partitionBy(key).text(path)
     return path
 

@@ -1,7 +1,7 @@
 """Running counters over streams: delivery counters, audit snapshots, team counts.
 
 Aggregation state lives in the checkpoint; each micro-batch's output is written to a
-folder named by its batch id, so a replayed batch overwrites instead of adding.
+folder named by its batch id, so a replayed batch never adds rows.
 """
 
 from __future__ import annotations
@@ -64,10 +64,11 @@ def delivery_counters_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def audit_snapshot_writer(audit_root: str):
-    """foreachBatch sink: one audit document per producer per batch id, as a new version."""
+    """foreachBatch sink: one audit document per producer per batch id, as a new version;
+    a replayed batch id whose version is complete adds nothing."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_audit_documents(audit_documents(df), audit_root, batch_id)
+        write_audit_documents(audit_documents(df), audit_root, batch_id, keep_complete=True)
 
     return write
 
@@ -81,7 +82,7 @@ def start_audit_snapshots(
     """After each micro-batch, write every producer's cumulative audit document.
 
     Complete mode hands each batch all producers seen so far (one row each); the documents
-    of batch N form version N, and a replay of N overwrites it.
+    of batch N form version N, and a replay of N leaves a complete version N as it is.
     """
     w = (
         running_counters(log, ["producer_id"])

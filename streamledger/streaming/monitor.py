@@ -3,7 +3,7 @@
 An idle stream runs no micro-batches, so a monitor driven by the lake would fall silent
 exactly when ingestion stalls. The monitor takes its clock from a `rate` source instead:
 every trigger interval it recomputes the health report from the tables as they are and
-appends it, one folder per tick, so a replayed tick overwrites rather than duplicates.
+appends it, one folder per tick, so a replayed tick never adds a second report.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from streamledger.functions.health import AUDIT_BATCH_SIZE
 from streamledger.plans.health import REPORT_COLUMNS, file_health_report, health_report_frame
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, table_path
-from streamledger.streaming.runner import wait_for_folders
+from streamledger.streaming.runner import wait_for_folders, write_once
 
 MONITOR_INTERVAL = "5 seconds"
 
@@ -31,11 +31,11 @@ def start_report_ticks(
     interval: str = MONITOR_INTERVAL,
 ) -> StreamingQuery:
     """Build `report()` afresh at every tick of a clock of its own and append it to
-    `out/tick=N`; a replayed tick rewrites its own folder."""
+    `out/tick=N`; a replayed tick that already wrote its report adds no second row."""
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
     def tick(_: DataFrame, batch_id: int) -> None:
-        report().write.mode("overwrite").parquet(f"{out}/tick={batch_id}")
+        write_once(report(), f"{out}/tick={batch_id}")
 
     return (
         clock.writeStream.foreachBatch(tick)

@@ -21,7 +21,7 @@ from streamledger.operators.numbering import with_consecutive_ids
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, stream_table
 from streamledger.sources.topic import write_topic
-from streamledger.streaming.runner import DRAIN, await_drained, batch_folder, with_trigger
+from streamledger.streaming.runner import DRAIN, await_drained, batch_folder, is_complete, with_trigger, write_once
 
 
 def outbox_records(outbox: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -66,10 +66,13 @@ def publish_batch(
     """Publish one batch of outbox rows and log its outcome; returns the status.
 
     The log has the delivery log's columns, one row per record with a unique attempt id,
-    so the delivery counters run on it directly. With envelope files each batch id owns
-    one folder, so a replayed batch rewrites the same records instead of adding copies.
+    so the delivery counters run on it directly. A replayed batch whose outcome is already
+    logged is not published again; with envelope files each batch id owns one folder, so
+    a replay never adds copies.
     """
     spark = outbox.sparkSession
+    if log_path and is_complete(spark, batch_folder(log_path, batch_id)):
+        return "logged"
     recs = outbox_records(outbox, topic).persist()
     sent_at = _dt.datetime.now(_dt.timezone.utc)
     status, error = "confirmed", None
@@ -77,9 +80,8 @@ def publish_batch(
         if servers:
             write_topic(recs, servers, topic, kafka_options)
         else:
-            recs.select("key", "value", "topic", F.lit(sent_at).cast("timestamp").alias("timestamp")).write.mode(
-                "overwrite"
-            ).parquet(batch_folder(topic_path, batch_id))
+            records = recs.select("key", "value", "topic", F.lit(sent_at).cast("timestamp").alias("timestamp"))
+            write_once(records, batch_folder(topic_path, batch_id))
     except Exception as exc:  # a failed write is an outcome to log, not a crash
         status, error = "error", str(exc)[:2000]
     outcome_at = _dt.datetime.now(_dt.timezone.utc)
@@ -113,7 +115,7 @@ def ticket_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish every outbox row to a file-backed topic; return the records as written."""
     root = fs.job_dir(spark, "ticket_publish")
     status = publish_batch(read_table(spark, tables, "outbox_tickets"), 0, f"{root}/topic", log_path=f"{root}/delivery_log")
-    if status != "confirmed":
+    if status == "error":
         raise RuntimeError("publishing the outbox failed; see the delivery log")
     return spark.read.parquet(f"{root}/topic").select("key", "value", "topic")
 

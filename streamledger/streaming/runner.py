@@ -31,14 +31,29 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to `folder` finished (its `_SUCCESS` marker is there)."""
+    return "_SUCCESS" in fs.list_names(spark, folder)
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write `df` to `folder` unless an earlier run already completed it; returns whether
+    it wrote. A replayed micro-batch carries the same rows, so its finished output stands;
+    an unfinished one is written again."""
+    if is_complete(df.sparkSession, folder):
+        return False
+    df.write.mode("overwrite").parquet(folder)
+    return True
+
+
 def versioned_writer(root: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink that writes each micro-batch to its own `batch_id=N` folder.
 
-    A replayed batch id overwrites its folder, so replays never add rows.
+    A replayed batch id finds its folder complete and adds nothing.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        write_once(df, batch_folder(root, batch_id))
 
     return write
 
