@@ -85,7 +85,7 @@ def latest_report(spark: SparkSession, out: str) -> DataFrame:
     return read_reports(spark, out).orderBy(F.desc("tick")).limit(1).select(*REPORT_COLUMNS)
 
 
-def lake_health_monitor(spark: SparkSession, tables: str, ticks: int = 2, timeout_s: float = 120.0) -> DataFrame:
+def lake_health_monitor(spark: SparkSession, tables: str, ticks: int = 2, timeout_s: float = 600.0) -> DataFrame:
     """Run the monitor over a tables folder for `ticks` ticks; return the last report."""
     root = fs.job_dir(spark, "lake_health_monitor")
     q = start_monitor(
