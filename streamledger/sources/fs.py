@@ -9,47 +9,54 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext when this session has one in Python (not under Spark Connect)."""
+    try:
+        sc = spark.sparkContext
+        return sc if sc._jvm is not None else None
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
+
+
 def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    sc = _context(spark)
+    if sc is None:
+        return None, None
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when the path (file or folder) exists."""
-    try:
-        fs, p = _jvm_fs(spark, path)
-        return bool(fs.exists(p))
-    except AttributeError:
+    fs, p = _jvm_fs(spark, path)
+    if fs is None:
         return os.path.exists(path)
+    return bool(fs.exists(p))
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as `input_file_name()` reports files."""
-    try:
-        fs, p = _jvm_fs(spark, path)
-        return str(fs.makeQualified(p).toUri().toString())
-    except AttributeError:
+    fs, p = _jvm_fs(spark, path)
+    if fs is None:
         return "file:" + os.path.abspath(path)
+    return str(fs.makeQualified(p).toUri().toString())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    try:
-        fs, p = _jvm_fs(spark, path)
-        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-    except AttributeError:
+    fs, p = _jvm_fs(spark, path)
+    if fs is None:
         return os.path.isdir(path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
-    try:
-        fs, p = _jvm_fs(spark, path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-    except AttributeError:
+    fs, p = _jvm_fs(spark, path)
+    if fs is None:
         return sorted(os.listdir(path)) if os.path.isdir(path) else []
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
 def visible_names(spark: SparkSession, path: str) -> list[str]:
@@ -64,7 +71,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     intermediate tables, stream checkpoints or reports put them under it. When neither is
     set, the session's warehouse folder (where managed tables live) is used instead.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
