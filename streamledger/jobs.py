@@ -65,4 +65,5 @@ JOBS: dict[str, Job] = {
     "partition_offset_summary": topic.partition_offset_summary,
     "offset_gaps": topic.offset_gaps,
     "hot_keys_topk": topic.hot_keys_topk,
+    "late_record_delays": topic.late_record_delays,
 }

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamledger.functions.times import seconds_between
 from streamledger.operators.ordered import max_before, previous_in_order
+from streamledger.operators.quantiles import quantile_summary
 from streamledger.sources.tables import read_table
 
 # Offsets per range when ordering work is split inside one topic partition.
@@ -119,3 +121,20 @@ SELECT CAST(row_number() OVER (ORDER BY records DESC, key ASC) AS INTEGER) AS ra
        CAST(records AS DOUBLE) / (SELECT n FROM t) AS share
 FROM c ORDER BY records DESC, key ASC LIMIT 20
 """
+
+
+def late_record_delays(spark: SparkSession, tables: str, offset_range: int = OFFSET_BUCKET) -> DataFrame:
+    """Per topic partition: how far late records run behind, to size a stream's watermark.
+
+    A record is late when its timestamp is earlier than the newest timestamp among earlier
+    offsets of its partition; its delay is that difference in seconds. Exact counts and
+    maximum, approximate quantiles.
+    """
+    m = read_table(spark, tables, "ticket_messages").select("partition", "offset", "timestamp")
+    behind = max_before(m, ["partition"], ["offset"], "timestamp", offset_bucket(offset_range), "_prev_max")
+    late = behind.where(F.col("timestamp") < F.col("_prev_max")).select(
+        "partition", seconds_between("_prev_max", "timestamp").alias("delay")
+    )
+    return quantile_summary(
+        late, ["partition"], "delay", (0.5, 0.95, 0.99), ("p50_s", "p95_s", "p99_s"), "late_records", "max_s"
+    )

@@ -432,3 +432,25 @@ def test_counters_without_keys_sum_the_runs(spark, request, folder):
         F.min("start_time").alias("start_time"), F.max("last_update").alias("last_update"),
     ).first()
     assert total.asDict() == runs.asDict()
+
+
+@pytest.mark.parametrize("folder", ["small", "medium", "odd"])
+def test_late_record_delays(spark, request, folder):
+    from streamledger.plans.topic import late_record_delays
+
+    tables = request.getfixturevalue(folder)
+    m = load(tables, "ticket_messages").sort_values(["partition", "offset"])
+    m["timestamp"] = utc(m["timestamp"])
+    delays = {}
+    for p, g in m.groupby("partition"):
+        prev = g["timestamp"].cummax().shift(1)
+        late = g["timestamp"] < prev
+        delays[p] = ((prev[late] - g["timestamp"][late]).dt.total_seconds()).values
+    delays = {p: d for p, d in delays.items() if len(d)}
+    for offset_range in (1 << 20, 5):
+        got = {r.partition: r.asDict() for r in late_record_delays(spark, tables, offset_range).collect()}
+        assert set(got) == set(delays)
+        for p, d in delays.items():
+            assert got[p]["late_records"] == len(d)
+            assert math.isclose(got[p]["max_s"], d.max(), rel_tol=1e-9)
+        check_quantiles(got, delays, ["p50_s", "p95_s", "p99_s"], [0.5, 0.95, 0.99])
