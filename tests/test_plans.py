@@ -42,6 +42,7 @@ def test_windows_over_large_groups_are_split_by_range(spark, small):
     jobs = [
         topic.partition_offset_summary(spark, small),
         topic.offset_gaps(spark, small),
+        topic.late_record_delays(spark, small),
         audit.audit_counter_resets(spark, small),
         delivery.counter_resume(spark, small),
     ]
