@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits and nothing else.
-ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits and nothing else
+# (\z is the very end of the text; $ would also accept a trailing line break).
+ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -215,11 +215,11 @@ def test_pending_outcomes(spark, request, folder):
     assert spark_rows(delivery.pending_outcomes(spark, tables)) == rows(pend, cols)
 
 
-ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
 
 def iso_utc(s: pd.Series) -> pd.Series:
-    ok = s.fillna("").str.match(ISO)
+    ok = s.fillna("").str.fullmatch(ISO)
     return utc(pd.to_datetime(s.where(ok), errors="coerce", format="ISO8601"))
 
 

@@ -41,11 +41,11 @@ def test_time_of_day(spark):
 def test_iso_local_parse_is_strict(spark):
     texts = ["2024-01-01T10:00:00", "2024-01-01T10:00:00.5", "2024-01-01T10:00:00.123456",
              "2024-01-01T10:00:00.1234567", "2024-01-01T10:00:00+01:00", "2024-01-01 10:00:00",
-             "2024-02-30T10:00:00", None]
+             "2024-02-30T10:00:00", "2024-01-01T10:00:00\n", " 2024-01-01T10:00:00", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.x for r in df.select(utc_iso(iso_local_as_utc("t")).alias("x")).collect()]
     assert got == ["2024-01-01T10:00:00.000000", "2024-01-01T10:00:00.500000", "2024-01-01T10:00:00.123456",
-                   None, None, None, None, None]
+                   None, None, None, None, None, None, None]
 
 
 def test_utc_helpers_ignore_session_zone(spark):
