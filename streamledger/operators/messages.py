@@ -23,8 +23,9 @@ def payload_text(value: Column | str = "value") -> Column:
 
 def parse_payload(text: Column, schema: StructType) -> Column:
     """Parse JSON text against a fixed schema, PERMISSIVE: a field of the wrong type is NULL
-    while the others survive; unparseable text, JSON null, arrays, scalars and NULL give a
-    NULL or all-NULL struct. Keys match case-sensitively and the last duplicate wins."""
+    while the others survive (`spark.sql.json.enablePartialResults`, on by default);
+    unparseable text, JSON null, arrays, scalars and NULL give a NULL or all-NULL struct.
+    Keys match case-sensitively and the last duplicate wins."""
     return F.from_json(text, schema)
 
 
