@@ -46,6 +46,7 @@ def first_attempt_id(spark: SparkSession, log_path: str, batch_id: int) -> int:
     earlier = [
         int(n.split("=", 1)[1]) for n in fs.list_names(spark, index)
         if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id
+        and is_complete(spark, f"{index}/{n}")
     ]
     if not earlier:
         return 0
@@ -70,6 +71,8 @@ def publish_batch(
     logged is not published again; with envelope files each batch id owns one folder, so
     a replay never adds copies.
     """
+    if not servers and not topic_path:
+        raise ValueError("publish_batch needs Kafka `servers` or a `topic_path` for envelope files")
     spark = outbox.sparkSession
     if log_path and is_complete(spark, batch_folder(log_path, batch_id)):
         return "logged"
@@ -87,6 +90,12 @@ def publish_batch(
     outcome_at = _dt.datetime.now(_dt.timezone.utc)
     if log_path:
         first = first_attempt_id(spark, log_path, batch_id)
+        # record the next free id before the log: the log's completion marker is what a
+        # replay checks, so the index is always in place for a batch that counts as logged
+        nxt = first + recs.count()
+        spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(
+            batch_folder(f"{log_path}/_next", batch_id)
+        )
         numbered = with_consecutive_ids(recs, first, "attempt_id")
         log = numbered.select(
             "attempt_id",
@@ -103,10 +112,6 @@ def publish_batch(
             F.lit(error).cast("string").alias("error"),
         )
         log.write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
-        nxt = first + recs.count()
-        spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(
-            batch_folder(f"{log_path}/_next", batch_id)
-        )
     recs.unpersist()
     return status
 
