@@ -18,7 +18,7 @@ from streamledger.functions.health import AUDIT_BATCH_SIZE
 from streamledger.plans.health import REPORT_COLUMNS, file_health_report, health_report_frame
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, table_path
-from streamledger.streaming.runner import wait_for_folders, write_once
+from streamledger.streaming.runner import read_complete, wait_for_folders, write_once
 
 MONITOR_INTERVAL = "5 seconds"
 
@@ -76,8 +76,11 @@ def start_file_monitor(
 
 
 def read_reports(spark: SparkSession, out: str) -> DataFrame:
-    """All appended reports with their tick number."""
-    return spark.read.parquet(out).select("tick", *REPORT_COLUMNS)
+    """All appended reports with their tick number (completed ticks only)."""
+    df = read_complete(spark, out, "tick=")
+    if df is None:
+        raise FileNotFoundError(f"no completed report under {out}")
+    return df.select("tick", *REPORT_COLUMNS)
 
 
 def latest_report(spark: SparkSession, out: str) -> DataFrame:

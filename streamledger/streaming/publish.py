@@ -21,7 +21,15 @@ from streamledger.operators.numbering import with_consecutive_ids
 from streamledger.sources import fs
 from streamledger.sources.tables import read_table, stream_table
 from streamledger.sources.topic import write_topic
-from streamledger.streaming.runner import DRAIN, await_drained, batch_folder, is_complete, with_trigger, write_once
+from streamledger.streaming.runner import (
+    DRAIN,
+    await_drained,
+    batch_folder,
+    is_complete,
+    read_complete,
+    with_trigger,
+    write_once,
+)
 
 
 def outbox_records(outbox: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -122,7 +130,15 @@ def ticket_publish(spark: SparkSession, tables: str) -> DataFrame:
     status = publish_batch(read_table(spark, tables, "outbox_tickets"), 0, f"{root}/topic", log_path=f"{root}/delivery_log")
     if status == "error":
         raise RuntimeError("publishing the outbox failed; see the delivery log")
-    return spark.read.parquet(f"{root}/topic").select("key", "value", "topic")
+    return read_published(spark, f"{root}/topic")
+
+
+def read_published(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The records of a file-backed topic, from batches whose write completed."""
+    df = read_complete(spark, topic_path, "batch_id=")
+    if df is None:
+        return spark.createDataFrame([], "key binary, value binary, topic string")
+    return df.select("key", "value", "topic")
 
 
 def start_publish(
@@ -160,4 +176,4 @@ def ticket_publish_stream(spark: SparkSession, tables: str) -> DataFrame:
         trigger=DRAIN,
     )
     await_drained(q)
-    return spark.read.parquet(f"{root}/topic").select("key", "value", "topic")
+    return read_published(spark, f"{root}/topic")

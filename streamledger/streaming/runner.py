@@ -58,6 +58,18 @@ def versioned_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_complete(spark: SparkSession, root: str, prefix: str) -> DataFrame | None:
+    """Read the `<prefix>N` folders under root whose write completed, keeping N as a column;
+    None when there is none. A folder caught mid-write is left out."""
+    done = [
+        f"{root.rstrip('/')}/{n}" for n in fs.list_names(spark, root)
+        if n.startswith(prefix) and is_complete(spark, f"{root.rstrip('/')}/{n}")
+    ]
+    if not done:
+        return None
+    return spark.read.option("basePath", root).parquet(*done)
+
+
 def read_latest_per_key(
     spark: SparkSession,
     root: str,
@@ -65,13 +77,14 @@ def read_latest_per_key(
     values: Sequence[str],
     empty_schema: str | None = None,
 ) -> DataFrame:
-    """From a folder of per-batch updates, the newest row of each key.
-
-    Before any batch has written, the result is empty with `empty_schema`.
-    """
-    if empty_schema is not None and not fs.visible_names(spark, root):
+    """From a folder of per-batch updates, the newest row of each key, reading completed
+    batch folders only. Before any batch has completed, the result is empty with
+    `empty_schema`."""
+    df = read_complete(spark, root, "batch_id=")
+    if df is None:
+        if empty_schema is None:
+            raise FileNotFoundError(f"no completed batch under {root}")
         return spark.createDataFrame([], empty_schema)
-    df = spark.read.parquet(root)
     latest = F.max(F.struct("batch_id", *values)).alias("_r")
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
