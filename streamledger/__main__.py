@@ -37,6 +37,7 @@ def _args(argv=None) -> argparse.Namespace:
     ing.add_argument("--lake", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    ing.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     pub = sub.add_parser("publish", help="publish an outbox folder as it grows, until stopped")
     pub.add_argument("--outbox", required=True, help="folder of outbox Parquet files")
@@ -46,6 +47,7 @@ def _args(argv=None) -> argparse.Namespace:
     pub.add_argument("--topic", default=TOPIC)
     pub.add_argument("--topic-path", help="folder of envelope files standing in for the topic")
     pub.add_argument("--producer-id", type=int, default=0)
+    pub.add_argument("--once", action="store_true", help="publish what is available, then stop")
 
     mon = sub.add_parser("monitor", help="append a health report every interval until stopped")
     mon.add_argument("tables", help="tables folder (audit writes and lake), or the lake folder with --audit-file")
@@ -56,6 +58,10 @@ def _args(argv=None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def _trigger(once: bool):
+    return {"availableNow": True} if once else None
+
+
 def main(argv=None) -> None:
     a = _args(argv)
     spark = build_session("streamledger", master=a.master)
@@ -75,7 +81,7 @@ def main(argv=None) -> None:
         if a.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(a.max_offsets_per_trigger)
         stream = read_topic(spark, a.servers, a.topic, opts)
-        start_ingest(stream, a.lake, a.checkpoint, a.topic).awaitTermination()
+        start_ingest(stream, a.lake, a.checkpoint, a.topic, trigger=_trigger(a.once)).awaitTermination()
     elif a.command == "publish":
         from streamledger.sources.tables import file_stream_reader
         from streamledger.streaming.publish import start_publish
@@ -85,7 +91,7 @@ def main(argv=None) -> None:
         outbox = file_stream_reader(spark, spark.read.parquet(a.outbox).schema).parquet(a.outbox)
         start_publish(
             outbox, a.checkpoint, topic_path=a.topic_path, servers=a.servers, topic=a.topic,
-            log_path=a.log, producer_id=a.producer_id,
+            log_path=a.log, producer_id=a.producer_id, trigger=_trigger(a.once),
         ).awaitTermination()
     elif a.audit_file:
         from streamledger.streaming.monitor import start_file_monitor
