@@ -24,6 +24,7 @@ from streamledger.functions.times import (
 from streamledger.operators import counters as C
 from streamledger.operators.audit import AUDIT_DOC_SCHEMA, audit_document, is_json_object
 from streamledger.operators.enrich import routed_tickets
+from streamledger.operators.membership import flag_membership
 from streamledger.operators.ordered import latest_before
 from streamledger.operators.quantiles import quantile_summary
 from streamledger.sources import fs
@@ -207,18 +208,6 @@ def ack_offset_check(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def flag_membership(df: DataFrame, key: str, universe: DataFrame, out: str) -> DataFrame:
-    """Add boolean `out`: whether df[key] occurs among universe's `key` values.
-
-    The probe keys are distinct-ed first and semi-joined into the universe, so only the
-    matching keys come back; when the probe side is small the semi join is broadcast at
-    run time and the universe is never shuffled.
-    """
-    wanted = df.select(key).where(F.col(key).isNotNull()).distinct()
-    found = universe.select(key).join(wanted, key, "left_semi").distinct().withColumn(out, F.lit(True))
-    return df.join(found, key, "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
-
-
 def pending_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Sends that never got an outcome: did the ticket reach the topic, and the lake?"""
     log = read_table(spark, tables, "delivery_log")
