@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from streamledger.functions.health import health_status
 from streamledger.functions.times import iso_local_as_utc, time_of_day_text, utc_iso
