@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from streamledger.llm.tables import packed, unpacked, written
+from streamledger.llm.tables import packed, unpacked
 from streamledger.llm.words import Texts, as_bytes, grams, inside, slices
 
 #: Frequent function words of each language.
@@ -75,37 +76,54 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measures(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The numbers of BASE and both histograms, as shares, of each text."""
     vocabulary = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
     hashes = np.concatenate([x.hashes() for x in slices(pa.array([" ".join(vocabulary)]))])
     order = np.argsort(hashes)
-    for batch in batches:
-        lines = [_duplicate_lines(x.as_py()) for x in as_bytes(batch.column("_text"))]
-        columns: dict[str, list] = {k: [] for k in [*BASE, "characters", "words"]}
-        for part in slices(batch.column("_text")):
-            n = part.rows
-            row = np.repeat(np.arange(n), np.diff(part.offsets))
-            starts = _STARTS_CHARACTER[part.data]
-            kinds = np.bincount((row * len(CLASSES) + _CLASS[part.data])[starts], minlength=n * len(CLASSES)).reshape(n, -1)
-            letters = Texts(_LOWER[part.data], part.offsets, 0, _NO_LETTER)
-            own = letters.hashes()
-            place = np.minimum(np.searchsorted(hashes[order], own), len(hashes) - 1)
-            common = np.where(hashes[order][place] == own, order[place], len(hashes))
-            words = np.bincount(letters.row_of_word() * (len(hashes) + 1) + common, minlength=n * (len(hashes) + 1)).reshape(n, -1)
-            columns["n_words"].append(part.counts())
-            columns["word_chars"].append(kinds.sum(1) - kinds[:, CLASSES.index("space")])
-            columns["n_symbols"].append(np.bincount(row[_SYMBOL[part.data]], minlength=n))
-            columns["n_repeat_words"].append(_repeated_words(part))
-            columns["characters"].append(kinds)
-            columns["words"].append(words)
-        columns["n_dup_lines"] = [np.array(lines)]
-        out = [batch.column("_others")] + [pa.array(np.concatenate(columns[k]).astype(np.int64)) for k in BASE]
-        for k in ("characters", "words"):
-            counts = np.concatenate(columns[k])
-            shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-            offsets = np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32)
-            out.append(pa.ListArray.from_arrays(offsets, shares.ravel().astype(np.float32)))
-        yield pa.RecordBatch.from_arrays(out, ["_others", *BASE, "characters", "words"])
+    columns: dict[str, list] = {k: [] for k in [*BASE, "characters", "words"]}
+    columns["n_dup_lines"].append(np.array([_duplicate_lines(x.as_py()) for x in as_bytes(texts)], np.int64))
+    for part in slices(texts):
+        n = part.rows
+        row = np.repeat(np.arange(n), np.diff(part.offsets))
+        starts = _STARTS_CHARACTER[part.data]
+        kinds = np.bincount((row * len(CLASSES) + _CLASS[part.data])[starts], minlength=n * len(CLASSES)).reshape(n, -1)
+        letters = Texts(_LOWER[part.data], part.offsets, 0, _NO_LETTER)
+        own = letters.hashes()
+        place = np.minimum(np.searchsorted(hashes[order], own), len(hashes) - 1)
+        common = np.where(hashes[order][place] == own, order[place], len(hashes))
+        words = np.bincount(letters.row_of_word() * (len(hashes) + 1) + common, minlength=n * (len(hashes) + 1)).reshape(n, -1)
+        columns["n_words"].append(part.counts())
+        columns["word_chars"].append(kinds.sum(1) - kinds[:, CLASSES.index("space")])
+        columns["n_symbols"].append(np.bincount(row[_SYMBOL[part.data]], minlength=n))
+        columns["n_repeat_words"].append(_repeated_words(part))
+        for k, counts in (("characters", kinds), ("words", words)):
+            columns[k].append(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    return {k: np.concatenate(v) for k, v in columns.items()}
+
+
+def _measure(lang_col: str | None):
+    """The measures of texts that pass the base rules, for the references."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = _measures(batch.column("_text"))
+                good = np.flatnonzero(~_base_failed(found) & np.isin(_languages(batch, lang_col), list(COMMON_WORDS)))
+                shares = [pa.array(list(found[k][good].astype(np.float32)), pa.list_(pa.float32())) for k in ("characters", "words")]
+                yield pa.RecordBatch.from_arrays([pa.array(_languages(batch, lang_col)[good].tolist(), pa.string()), *shares], ["language", "characters", "words"])
+
+    return emit
+
+
+def _languages(batch: pa.RecordBatch, lang_col: str | None) -> np.ndarray:
+    if lang_col is None:
+        return np.full(batch.num_rows, "", object)
+    return np.array([x or "" for x in batch.column("_others").field(lang_col).to_pylist()], object)
+
+
+def _base_failed(found: dict[str, np.ndarray]) -> np.ndarray:
+    return (found["n_words"] < MIN_WORDS) | (found["n_repeat_words"] > MOST_REPEATED * found["n_words"])
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -116,23 +134,34 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(parts.sum(1) / 2, 0, 1))
 
 
-def _distances(references: dict[str, tuple[np.ndarray, np.ndarray]]):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            language = np.array(batch.column("_language").to_pylist(), object)
-            out = []
-            for k, name in enumerate(("characters", "words")):
-                own = batch.column(name).flatten().to_numpy().reshape(n, -1).astype(float)
-                least = np.ones(n)
-                for code, histograms in references.items():
-                    # a text of unknown language is compared with all of them
-                    rows = np.flatnonzero((language == code) | ~np.isin(language, list(references)))
-                    least[rows] = np.minimum(least[rows], distance(own[rows], histograms[k]))
-                out.append(pa.array(least if references else np.zeros(n)))
-            yield pa.RecordBatch.from_arrays([batch.column("_others"), *(batch.column(k) for k in BASE), *out], ["_others", *BASE, "character_distance", "word_distance"])
+References = dict[str, tuple[np.ndarray, np.ndarray]]
 
-    return emit
+
+def _judge(batch: pa.RecordBatch, references: References, lang_col: str | None) -> dict[str, np.ndarray]:
+    """The columns that `rate_quality` adds."""
+    found = _measures(batch.column("_text"))
+    language = _languages(batch, lang_col)
+    for k in ("characters", "words"):
+        least = np.full(batch.num_rows, float(bool(references)))
+        for code, histograms in references.items():
+            # a text of unknown language is compared with all of them
+            rows = np.flatnonzero((language == code) | ~np.isin(language, list(references)))
+            least[rows] = np.minimum(least[rows], distance(found[k][rows], histograms[k == "words"]))
+        found[k] = least
+    failed = _base_failed(found)
+    odd = (found["characters"] > CHARACTER_DISTANCE) | (found["words"] > WORD_DISTANCE)
+    kept = ~failed & ~((found["n_words"] >= DISTANCE_WORDS) & odd)
+    return {k: found[k] for k in BASE} | {"character_distance": found["characters"], "word_distance": found["words"], "base_failed": failed, "kept": kept}
+
+
+def _references(rows: DataFrame, lang_col: str | None) -> References:
+    """The typical histograms of each language: one row for each key of COMMON_WORDS at most."""
+    good = rows.select("_others", "_text").mapInArrow(_measure(lang_col), "language string, characters array<float>, words array<float>")
+    sizes = {"characters": len(CLASSES), "words": len({w for words in COMMON_WORDS.values() for w in words.split()}) + 1}
+    # medians for the characters, as noise is a class of its own there; few texts use a given word
+    middle = {"characters": lambda share: F.percentile_approx(share, 0.5, F.lit(1000)), "words": F.avg}
+    typical = [F.array(*[middle[k](F.col(k)[i]) for i in range(n)]).alias(k) for k, n in sizes.items()]
+    return {r.language: (np.array(r.characters), np.array(r.words)) for r in good.groupBy("language").agg(*typical).collect()}
 
 
 def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -149,30 +178,30 @@ def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     fails. Rows are judged one by one, so NULL and repeated ids and equal rows stay; columns
     of `docs` with new names are replaced; an empty table gives an empty result.
     """
-    new = [*BASE, "character_distance", "word_distance", "base_failed", "kept"]
     rows = packed(docs, id_col, text_col)
-    others = rows.schema["_others"]
-    base = ", ".join(f"{k} long" for k in BASE)
-    measured = written(rows.select("_others", "_text").mapInArrow(_features, _schema(others, f"{base}, characters array<float>, words array<float>")), "text_measures")
-    language = F.col(f"_others.`{lang_col}`") if lang_col in docs.columns else F.lit(None).cast("string")
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = measured.withColumns({"_language": language, "base_failed": failed})
-
-    # at most one row for each language of COMMON_WORDS
-    good = measured.where(~failed & F.col("_language").isin(list(COMMON_WORDS)))
-    sizes = {"characters": len(CLASSES), "words": len({w for words in COMMON_WORDS.values() for w in words.split()}) + 1}
-    # medians for the characters, as noise is a class of its own there; few texts use a given word
-    middle = {"characters": lambda share: F.percentile_approx(share, 0.5, F.lit(1000)), "words": F.avg}
-    typical = [F.array(*[middle[k](F.col(k)[i]) for i in range(n)]).alias(k) for k, n in sizes.items()]
-    references = {r["_language"]: (np.array(r["characters"]), np.array(r["words"])) for r in good.groupBy("_language").agg(*typical).collect()}
+    lang = lang_col if lang_col in docs.columns else None
+    references = _references(rows, lang)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"_others": batch.column("_others")} | _judge(batch, references, lang))
+
+    fields = ", ".join(f"{k} long" for k in BASE) + ", character_distance double, word_distance double, base_failed boolean, kept boolean"
+    new = StructType.fromDDL(fields)
+    judged = rows.select("_others", "_text").mapInArrow(judge, StructType([rows.schema["_others"], *new.fields]))
+    return unpacked(judged, docs.drop(text_col), "", new.names)
 
-    far = measured.mapInArrow(_distances(references), _schema(others, f"{base}, character_distance double, word_distance double"))
-    odd = (F.col("character_distance") > CHARACTER_DISTANCE) | (F.col("word_distance") > WORD_DISTANCE)
-    judged = far.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~((F.col("n_words") >= DISTANCE_WORDS) & odd))
-    return unpacked(judged, docs.drop(text_col), "", new)
 
+def keep_good_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of `docs` that `rate_quality` keeps, unchanged and without a shuffle."""
+    rows = packed(docs, id_col, text_col).select("_others", "_text")
+    lang = lang_col if lang_col in docs.columns else None
+    references = _references(rows, lang)
 
-def _schema(others, fields: str):
-    from pyspark.sql.types import StructType
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(_judge(batch, references, lang)["kept"]))
 
-    return StructType([others, *StructType.fromDDL(fields).fields])
+    return unpacked(rows.mapInArrow(select, rows.schema), docs, text_col)

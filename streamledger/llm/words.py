@@ -26,7 +26,7 @@ _powers: dict[int, np.ndarray] = {}
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64, kept for the next call."""
     base %= 2**64
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         p = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         p[0] = 1
         _powers[base] = np.cumprod(p)

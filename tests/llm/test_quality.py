@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from streamledger.llm.importance import kth_largest, resample
-from streamledger.llm.quality_rules import distance, rate_quality
+from streamledger.llm.quality_rules import distance, keep_good_texts, rate_quality
 
 
 def brute_force(text):
@@ -48,8 +48,9 @@ def made_up_corpus(r):
 
 
 def test_verdicts(spark):
-    rows = rate_quality(spark.createDataFrame(made_up_corpus(random.Random(2)), "doc_id long, text string, lang string, good boolean")).collect()
-    assert all(x.kept == x.good for x in rows)
+    docs = spark.createDataFrame(made_up_corpus(random.Random(2)), "doc_id long, text string, lang string, good boolean")
+    assert all(x.kept == x.good for x in rate_quality(docs).collect())
+    assert sorted(keep_good_texts(docs).collect()) == sorted(docs.where("good").collect())
 
 
 def test_resampling_prefers_texts_like_the_target(spark):
