@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from streamledger.llm.tables import packed, unpacked
-from streamledger.llm.tokens import PATTERN, PieceEncoder, read_ranks
+from streamledger.llm.tokens import KNOWN_PIECES, PATTERN, Encoded, PieceEncoder, read_ranks
 
 #: Contracts the leftmost pair of least rank in each word until no word has one left.
 ENCODE_SQL = """
@@ -59,7 +59,7 @@ class DuckBpe:
         self.split = regex.compile(PATTERN).findall
         self.longest = longest_word
         self.library = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as unsigned 32-bit integers
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": "1", "memory_limit": "400MB", "temp_directory": ""})
         merges = [
@@ -81,13 +81,15 @@ class DuckBpe:
         word = np.repeat(np.arange(len(data), dtype=np.int32), lengths)
         position = np.arange(len(word)) - np.repeat(starts, lengths)
         self._table("symbols", word=word, position=position, token=self.byte_ids[np.frombuffer(b"".join(data), np.uint8)])
-        ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"]
-        self.known.update(zip(words, ids.to_pylist(), strict=True))
+        ids = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
+        flat = ids.flatten().to_numpy().astype(np.uint32).tobytes()
+        ends = (4 * np.cumsum(ids.value_lengths().to_numpy())).tolist()
+        self.known.update(zip(words, (flat[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
 
-    def encode(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece, as the tiktoken library gives them."""
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, as the tiktoken library gives them, and how many each has."""
         split = [self.split(p.decode()) for p in pieces]
-        if len(self.known) > 400_000:
+        if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         new = list({w for words in split for w in words if w not in self.known})
         short = []
@@ -95,10 +97,11 @@ class DuckBpe:
             if len(w) <= self.longest:
                 short.append(w)
             else:
-                self.known[w] = self.library.encode_ordinary(w)
+                self.known[w] = np.array(self.library.encode_ordinary(w), np.uint32).tobytes()
         for i in range(0, len(short), QUERY_WORDS):
             self._contract(short[i : i + QUERY_WORDS])
-        return [self.known[w[0]] if len(w) == 1 else [i for x in w for i in self.known[x]] for w in split]
+        ids = [self.known[w[0]] if len(w) == 1 else b"".join(map(self.known.__getitem__, w)) for w in split]
+        return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> list[bytes]:
         """The bytes of each run ids[starts[i]:starts[i + 1]]; no run may be empty."""
@@ -107,49 +110,43 @@ class DuckBpe:
         return [x.encode("latin-1") for x in self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist()]
 
 
-_coders: dict[str, DuckBpe] = {}
+class RoundTrip:
+    """Encodes texts and decodes their pieces again, each new piece once."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        self.coder = DuckBpe(ranks)
+        self.encoder = PieceEncoder(self.coder.encode)
+        self.bytes: list[bytes] = []
+        self.of = self.encoder.number
 
-def _coder(file: str) -> DuckBpe:
-    """One coder for each vocabulary file and Python worker."""
-    if file not in _coders:
-        with open(SparkFiles.get(file), "rb") as f:
-            _coders[file] = DuckBpe(read_ranks(f.read()))
-    return _coders[file]
-
+    def texts(self, column: pa.Array) -> Iterator[tuple[Encoded, list[bytes]]]:
+        for part in self.encoder.texts(column):
+            if self.of is not self.encoder.number:  # the encoder has started anew
+                self.of, self.bytes = self.encoder.number, []
+            starts = self.encoder.starts[len(self.bytes) :]
+            if len(starts) > 1:
+                self.bytes += self.coder.decode(self.encoder.ids[starts[0] :], starts - starts[0])
+            pieces, at = part.pieces.tolist(), part.piece_bounds.tolist()
+            yield part, [b"".join(map(self.bytes.__getitem__, pieces[a:b])) for a, b in zip(at, at[1:], strict=False)]
 
-class _Decoder:
-    """Decodes the pieces an encoder knows, each once."""
 
-    def __init__(self, coder: DuckBpe, encoder: PieceEncoder):
-        self.coder, self.encoder, self.bytes, self.of = coder, encoder, [], None
+_coders: dict[str, RoundTrip] = {}
 
-    def text(self, numbers: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, numbers.tolist()))
 
-    def catch_up(self) -> None:
-        encoder = self.encoder
-        if self.of is not encoder.number:  # the encoder has started anew
-            self.of, self.bytes = encoder.number, []
-        done = len(self.bytes)
-        if done < len(encoder.starts) - 1:
-            starts = encoder.starts[done:]
-            self.bytes += self.coder.decode(encoder.ids[starts[0] :], starts - starts[0])
+def _coder(file: str) -> RoundTrip:
+    """One coder for each vocabulary file and Python worker."""
+    if file not in _coders:
+        with open(SparkFiles.get(file), "rb") as f:
+            _coders[file] = RoundTrip(read_ranks(f.read()))
+    return _coders[file]
 
 
 def _round_trip(file: str, with_ids: bool):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(file)
-        encoder = PieceEncoder(coder.encode)
-        decoder = _Decoder(coder, encoder)
         for batch in batches:
             row = 0
-            for part in encoder.texts(batch.column("_text")):
-                decoder.catch_up()
-                ids, decoded = [], []
-                for i in range(len(part.bounds) - 1):
-                    ids.append(part.ids[part.bounds[i] : part.bounds[i + 1]].astype("<u4", copy=False))
-                    decoded.append(decoder.text(part.pieces[part.piece_bounds[i] : part.piece_bounds[i + 1]]))
+            for part, decoded in _coder(file).texts(batch.column("_text")):
+                ids = [part.ids[a:b].astype("<u4", copy=False) for a, b in zip(part.bounds, part.bounds[1:], strict=False)]
                 n = len(ids)
                 columns = {"_others": batch.column("_others").slice(row, n), "n_tokens": pa.array([len(x) for x in ids], pa.int64())}
                 if with_ids:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -90,7 +91,12 @@ def _encoder(file: str) -> PieceEncoder:
 
         with open(SparkFiles.get(file), "rb") as f:
             library = tiktoken.Encoding("pack", pat_str=PATTERN, mergeable_ranks=read_ranks(f.read()), special_tokens={})
-        _encoders[file] = PieceEncoder(lambda pieces: [library.encode_ordinary(p.decode()) for p in pieces])
+
+        def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            ids = [library.encode_ordinary(p.decode()) for p in pieces]
+            return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+        _encoders[file] = PieceEncoder(encode)
     return _encoders[file]
 
 

@@ -8,7 +8,7 @@ Natural text repeats its pieces a lot; each worker encodes a new one once and re
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from streamledger.llm.words import as_bytes, buffers
 #: How the ranks in .tiktoken files of this family split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SLICE_BYTES = 8 << 20
-KNOWN_PIECES = 400_000
+SLICE_BYTES = 2 << 20
+KNOWN_PIECES = 700_000
 
 # bytes that may start white space or a character like it; no cut before these
 _MAYBE_WHITE = np.zeros(256, bool)
@@ -40,9 +40,10 @@ class Encoded:
 
 
 class PieceEncoder:
-    """Encodes texts through `encode`, which maps distinct pieces to their lists of ids."""
+    """Encodes texts through `encode`, which gives the ids of distinct pieces, one after the
+    other, and how many each piece has."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], known_pieces: int = KNOWN_PIECES):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], known_pieces: int = KNOWN_PIECES):
         self.encode, self.limit = encode, known_pieces
         self.forget()
 
@@ -58,12 +59,10 @@ class PieceEncoder:
             self.forget()
             new = pieces
         if new:
-            lists = self.encode(new)
+            ids, lengths = self.encode(new)
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-            lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-            flat = np.fromiter((i for x in lists for i in x), np.uint32, int(lengths.sum()))
             self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
-            self.ids = np.append(self.ids, flat)
+            self.ids = np.append(self.ids, ids)
         return np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))
 
     def texts(self, column: pa.Array) -> Iterator[Encoded]:
