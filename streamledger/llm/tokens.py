@@ -19,7 +19,7 @@ from streamledger.llm.words import as_bytes, buffers
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SLICE_BYTES = 2 << 20
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 1_200_000
 
 # bytes that may start white space or a character like it; no cut before these
 _MAYBE_WHITE = np.zeros(256, bool)
