@@ -98,12 +98,13 @@ def main(argv=None) -> None:
 
         start_file_monitor(spark, a.audit_file, a.tables, a.out, a.checkpoint, a.interval).awaitTermination()
     else:
-        from streamledger.sources.tables import read_table, table_path
+        from streamledger.plans.health import audit_writes
+        from streamledger.sources.tables import table_path
         from streamledger.streaming.monitor import start_monitor
 
         q = start_monitor(
             spark,
-            lambda: read_table(spark, a.tables, "audit_snapshots"),
+            lambda: audit_writes(spark, a.tables),
             table_path(a.tables, "lake_tickets"),
             a.out,
             a.checkpoint,

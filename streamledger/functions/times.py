@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 # yyyy-MM-ddTHH:mm:ss with an optional fraction of 1 to 6 digits and nothing else
 # (\z is the very end of the text; $ would also accept a trailing line break).
 ISO_LOCAL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
@@ -27,21 +25,20 @@ def iso_local_as_utc(text: Column | str) -> Column:
     """The instant of an ISO local time read as UTC; NULL unless the text has the strict form
     yyyy-MM-ddTHH:mm:ss[.f{1,6}] and is a real calendar time."""
     t = _c(text)
-    parsed = t.try_cast("timestamp")
-    valid = t.rlike(ISO_LOCAL_PATTERN)
-    # the cast reads the text in the session zone; shift it so the text is read as UTC.
-    return F.when(valid, F.from_utc_timestamp(parsed, F.current_timezone()))
+    return F.when(t.rlike(ISO_LOCAL_PATTERN), utc_iso_to_instant(t))
 
 
 def utc_iso(ts: Column | str) -> Column:
     """An instant as UTC wall-clock text yyyy-MM-ddTHH:mm:ss.ffffff."""
-    return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), ISO_MICROS)
+    micros = F.pmod(F.unix_micros(_c(ts)), F.lit(_MICROS_PER_DAY))
+    part = lambda size, most: (F.floor(micros / F.lit(size)) % most).cast("int")
+    time = F.format_string("%02d:%02d:%02d.%06d", part(3_600_000_000, 24), part(60_000_000, 60), part(1_000_000, 60), micros % 1_000_000)
+    return F.concat(utc_day(ts).cast("string"), F.lit("T"), F.when(_c(ts).isNotNull(), time))
 
 
 def utc_iso_to_instant(text: Column | str) -> Column:
     """Inverse of `utc_iso`: UTC wall-clock ISO text back to an instant."""
-    t = _c(text)
-    return F.from_utc_timestamp(t.try_cast("timestamp"), F.current_timezone())
+    return F.concat(_c(text), F.lit("Z")).try_cast("timestamp")
 
 
 def utc_day(ts: Column | str) -> Column:

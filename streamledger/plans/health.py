@@ -11,10 +11,12 @@ from streamledger.functions.times import utc_day
 from streamledger.operators import counters as C
 from streamledger.operators.audit import NOT_STARTED, OK, READ_ERROR, audit_current_state
 from streamledger.operators.reconcile import count_stored, reconcile
+from streamledger.sources import fs
 from streamledger.sources.audit_files import read_audit_files
 from streamledger.sources.lake import count_lake
 from streamledger.sources.tables import read_table, table_path
 
+AUDIT_WRITES_SCHEMA = "snapshot_id long, producer_id long, run_id long, path string, written_at timestamp, body string"
 REPORT_COLUMNS = ("confirmed", "stored", "diff", "status", "audit_state", "lake_state", "audit_time", "checked_at")
 
 
@@ -79,9 +81,16 @@ def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_b
     )
 
 
+def audit_writes(spark: SparkSession, tables: str) -> DataFrame:
+    """The table of audit writes; empty while no producer has written one."""
+    if not fs.exists(spark, table_path(tables, "audit_snapshots")):
+        return spark.createDataFrame([], AUDIT_WRITES_SCHEMA)
+    return read_table(spark, tables, "audit_snapshots")
+
+
 def lake_health_report(spark: SparkSession, tables: str) -> DataFrame:
     """The health report over the audit writes and the lake table of a tables folder."""
-    return health_report_frame(spark, read_table(spark, tables, "audit_snapshots"), table_path(tables, "lake_tickets"))
+    return health_report_frame(spark, audit_writes(spark, tables), table_path(tables, "lake_tickets"))
 
 
 def confirmed_by(log: DataFrame, key: str, key_expr=None) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.health import AUDIT_BATCH_SIZE
-from streamledger.plans.health import REPORT_COLUMNS, file_health_report, health_report_frame
+from streamledger.plans.health import REPORT_COLUMNS, audit_writes, file_health_report, health_report_frame
 from streamledger.sources import fs
-from streamledger.sources.tables import read_table, table_path
+from streamledger.sources.tables import table_path
 from streamledger.streaming.runner import read_complete, wait_for_folders, write_once
 
 MONITOR_INTERVAL = "5 seconds"
@@ -93,7 +93,7 @@ def lake_health_monitor(spark: SparkSession, tables: str, ticks: int = 2, timeou
     root = fs.job_dir(spark, "lake_health_monitor")
     q = start_monitor(
         spark,
-        lambda: read_table(spark, tables, "audit_snapshots"),
+        lambda: audit_writes(spark, tables),
         table_path(tables, "lake_tickets"),
         f"{root}/reports",
         f"{root}/checkpoint",

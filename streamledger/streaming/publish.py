@@ -2,8 +2,9 @@
 
 Records go to a Kafka topic when broker addresses are given, else to envelope files that
 stand in for the topic. Spark's Kafka sink reports success or failure per write, not per
-record, so each batch's outcome is logged for all of its records: `confirmed` when the
-write returned, `error` with the message when it raised.
+record, so each attempt's outcome is logged for all of its records: `confirmed` when the
+write returned, `error` with the message when it raised. A failed batch counts as unfinished
+and is published again until a write succeeds.
 """
 
 from __future__ import annotations
@@ -45,20 +46,24 @@ def outbox_records(outbox: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 
 def first_attempt_id(spark: SparkSession, log_path: str, batch_id: int) -> int:
-    """The first attempt id of a batch: one past the last id of earlier batches.
+    """The first free attempt id for a batch.
 
-    Each batch records its next free id in a small side index (`_next/batch_id=N`), so a
-    replayed batch gets the same ids and no pass over the whole log is needed.
+    A small side index holds the next free id after each batch (`_next/batch_id=N`) and
+    after the last failed attempt of a batch (`_next/failed=N`). Batches follow one another,
+    so one or two entries are looked up, however long the log is.
     """
     index = f"{log_path}/_next"
+    for entry in (f"{index}/failed={batch_id}", batch_folder(index, batch_id - 1)):
+        if is_complete(spark, entry):
+            return spark.read.parquet(entry).first()["next_attempt_id"]
+    if batch_id == 0:
+        return 0
+    # the batch before left no entry, as when a log starts in the middle
     earlier = [
         int(n.split("=", 1)[1]) for n in fs.list_names(spark, index)
-        if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id
-        and is_complete(spark, f"{index}/{n}")
+        if n.startswith("batch_id=") and int(n.split("=", 1)[1]) < batch_id and is_complete(spark, f"{index}/{n}")
     ]
-    if not earlier:
-        return 0
-    return spark.read.parquet(batch_folder(index, max(earlier))).first()["next_attempt_id"]
+    return spark.read.parquet(batch_folder(index, max(earlier))).first()["next_attempt_id"] if earlier else 0
 
 
 def publish_batch(
@@ -72,7 +77,11 @@ def publish_batch(
     producer_id: int = 0,
     run_id: int = 0,
 ) -> str:
-    """Publish one batch of outbox rows and log its outcome; returns the status.
+    """Publish one batch of outbox rows and log its outcome.
+
+    Returns `confirmed`, or `logged` for a batch that was published before. If the write
+    fails, the attempt is logged with its error and the error is raised, so that a stream
+    keeps the batch and publishes it again after a restart.
 
     The log has the delivery log's columns, one row per record with a unique attempt id,
     so the delivery counters run on it directly. A replayed batch whose outcome is already
@@ -86,24 +95,23 @@ def publish_batch(
         return "logged"
     recs = outbox_records(outbox, topic).persist()
     sent_at = _dt.datetime.now(_dt.timezone.utc)
-    status, error = "confirmed", None
+    status, failure = "confirmed", None
     try:
         if servers:
             write_topic(recs, servers, topic, kafka_options)
         else:
             records = recs.select("key", "value", "topic", F.lit(sent_at).cast("timestamp").alias("timestamp"))
             write_once(records, batch_folder(topic_path, batch_id))
-    except Exception as exc:  # a failed write is an outcome to log, not a crash
-        status, error = "error", str(exc)[:2000]
+    except Exception as exc:  # logged below, then raised
+        status, failure = "error", exc
     outcome_at = _dt.datetime.now(_dt.timezone.utc)
     if log_path:
         first = first_attempt_id(spark, log_path, batch_id)
         # record the next free id before the log: the log's completion marker is what a
         # replay checks, so the index is always in place for a batch that counts as logged
         nxt = first + recs.count()
-        spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(
-            batch_folder(f"{log_path}/_next", batch_id)
-        )
+        entry = f"{log_path}/_next/failed={batch_id}" if failure else batch_folder(f"{log_path}/_next", batch_id)
+        spark.createDataFrame([(nxt,)], "next_attempt_id bigint").coalesce(1).write.mode("overwrite").parquet(entry)
         numbered = with_consecutive_ids(recs, first, "attempt_id")
         log = numbered.select(
             "attempt_id",
@@ -117,19 +125,21 @@ def publish_batch(
             F.lit(outcome_at).cast("timestamp").alias("outcome_at"),
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("long").alias("offset"),
-            F.lit(error).cast("string").alias("error"),
+            F.lit(str(failure) if failure else None).cast("string").alias("error"),
         )
-        log.write.mode("overwrite").parquet(batch_folder(log_path, batch_id))
+        # a failed attempt has a folder of its own, so the batch's folder stays free for the next
+        folder = -int(sent_at.timestamp() * 1_000_000) if failure else batch_id
+        log.write.mode("overwrite").parquet(batch_folder(log_path, folder))
     recs.unpersist()
+    if failure:
+        raise failure
     return status
 
 
 def ticket_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish every outbox row to a file-backed topic; return the records as written."""
     root = fs.job_dir(spark, "ticket_publish")
-    status = publish_batch(read_table(spark, tables, "outbox_tickets"), 0, f"{root}/topic", log_path=f"{root}/delivery_log")
-    if status == "error":
-        raise RuntimeError("publishing the outbox failed; see the delivery log")
+    publish_batch(read_table(spark, tables, "outbox_tickets"), 0, f"{root}/topic", log_path=f"{root}/delivery_log")
     return read_published(spark, f"{root}/topic")
 
 
