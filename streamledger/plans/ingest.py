@@ -32,15 +32,15 @@ def backfill_rows(messages: DataFrame, lake: DataFrame, topic: str = TOPIC, at:
     """Lake rows for tickets present in the topic but absent from the lake.
 
     One row per missing non-NULL ticket_id, from its record with the smallest
-    (partition, offset). The per-ticket minimum is a partial aggregate and leaves the data
-    hash-partitioned by ticket_id, which the anti join against the lake reuses.
+    (partition, offset). Stored tickets are dropped first, so only missing ones are sorted and
+    aggregated, on the partitioning by ticket_id that the anti join leaves.
     """
     t = routed_tickets(messages, topic, keep=["partition", "offset"]).where(F.col("ticket_id").isNotNull())
     fields = [c for c in LAKE_COLUMNS[1:-1]]
-    first = t.groupBy("ticket_id").agg(F.min(F.struct("partition", "offset", *fields)).alias("_r"))
     stored = lake.select("ticket_id").where(F.col("ticket_id").isNotNull()).distinct()
-    missing = first.join(stored, "ticket_id", "left_anti")
-    rows = missing.select("ticket_id", *[F.col(f"_r.{c}").alias(c) for c in fields])
+    missing = t.join(stored, "ticket_id", "left_anti")
+    first = missing.groupBy("ticket_id").agg(F.min(F.struct("partition", "offset", *fields)).alias("_r"))
+    rows = first.select("ticket_id", *[F.col(f"_r.{c}").alias(c) for c in fields])
     return stamp(rows, at=at).select(*LAKE_COLUMNS)
 
 

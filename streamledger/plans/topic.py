@@ -26,7 +26,8 @@ def topic_duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
     agg = m.groupBy("key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_timestamp"),
-        F.count_distinct("partition").alias("partitions"),
+        # a set of few partition numbers needs one shuffle of the payloads, a distinct count two
+        F.size(F.collect_set("partition")).cast("long").alias("partitions"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
     )

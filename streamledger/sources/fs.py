@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,7 @@ def _context(spark: SparkSession):
 def _jvm_fs(spark: SparkSession, path: str):
     sc = _context(spark)
     if sc is None:
-        return None, None
+        raise RuntimeError(f"checking {path} needs a session with a SparkContext; Spark Connect has none")
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
@@ -29,31 +29,23 @@ def _jvm_fs(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     """True when the path (file or folder) exists."""
     fs, p = _jvm_fs(spark, path)
-    if fs is None:
-        return os.path.exists(path)
     return bool(fs.exists(p))
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path, as `input_file_name()` reports files."""
     fs, p = _jvm_fs(spark, path)
-    if fs is None:
-        return "file:" + os.path.abspath(path)
     return str(fs.makeQualified(p).toUri().toString())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _jvm_fs(spark, path)
-    if fs is None:
-        return os.path.isdir(path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
     fs, p = _jvm_fs(spark, path)
-    if fs is None:
-        return sorted(os.listdir(path)) if os.path.isdir(path) else []
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
@@ -69,13 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from `spark.checkpoint.dir` (or the context's checkpoint dir); jobs that write
     intermediate tables, stream checkpoints or reports put them under it. When neither is
-    set, the session's warehouse folder (where managed tables live) is used instead.
+    set, a local session uses its warehouse folder; on a cluster that is an error, since
+    executors may not share it.
     """
     sc = _context(spark)
     root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc is None or not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_streamledger"
     return root.rstrip("/")
 

@@ -42,6 +42,8 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA)
         return empty, MISSING
     try:
         df = spark.read.schema(schema).parquet(path)
+        if fs.exists(spark, batch_rows_path(path)):
+            df = df.unionByName(spark.read.schema(schema).parquet(batch_rows_path(path)))
         df.schema  # plan the read now so listing and metadata-log errors surface here
         return df, AVAILABLE
     except AnalysisException:  # the monitor reports an unreadable lake instead of failing
@@ -63,9 +65,18 @@ def count_lake(spark: SparkSession, path: str) -> tuple[int, str]:
         raise
 
 
+def batch_rows_path(path: str) -> str:
+    """The folder beside a streamed lake for rows that batch jobs add to it.
+
+    Readers of a streamed lake see only the files in its sink log, which batch writes don't
+    enter. `read_lake` and `count_lake` read both folders."""
+    return path.rstrip("/") + "_batch_rows"
+
+
 def append_lake(rows: DataFrame, path: str) -> None:
     """Append a batch of enriched tickets to the lake (one Spark job, atomic commit)."""
-    rows.write.mode("append").parquet(path)
+    streamed = "_spark_metadata" in fs.list_names(rows.sparkSession, path)
+    rows.write.mode("append").parquet(batch_rows_path(path) if streamed else path)
 
 
 def has_committed_data(spark: SparkSession, path: str) -> bool:

@@ -59,3 +59,22 @@ def test_times_inside_clock_changes(spark, zone):
         assert got[0].us == 1710037800_000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_backfill_completes_a_streamed_lake(spark, small, scratch):
+    from streamledger.plans.ingest import backfill_lake
+    from streamledger.sources.lake import count_lake, read_lake
+    from streamledger.streaming.ingest import start_ingest
+
+    messages = read_table(spark, small, "ticket_messages")
+    messages.where("offset % 3 = 0").write.parquet(f"{scratch}/tables/ticket_messages.parquet")
+    lake = f"{scratch}/lake"
+    start_ingest(stream_table(spark, f"{scratch}/tables", "ticket_messages"), lake, f"{scratch}/checkpoint", trigger=DRAIN).awaitTermination()
+    before = count_lake(spark, lake)[0]
+    backfill_lake(spark, messages, lake)
+    after = count_lake(spark, lake)[0]
+    assert after > before > 0
+    backfill_lake(spark, messages, lake)
+    assert count_lake(spark, lake) == (after, "AVAILABLE")
+    tickets = messages.select(F.get_json_object(F.col("value").cast("string"), "$.ticket_id").alias("ticket_id")).dropna()
+    assert tickets.join(read_lake(spark, lake)[0], "ticket_id", "left_anti").where("length(ticket_id) = 36").isEmpty()
