@@ -14,12 +14,30 @@ is for local runs.
 from __future__ import annotations
 
 import argparse
+import signal
+import threading
+
+from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.tickets import TOPIC
 from streamledger.jobs import JOBS
 from streamledger.session import build_session
 
 
+def _await(query: StreamingQuery) -> None:
+    """Wait until the query ends; on SIGTERM stop it, so that the command exits with 0. A
+    restart goes on from the checkpoint."""
+    stop = threading.Event()
+    before = signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    try:
+        while not query.awaitTermination(1):
+            if stop.is_set():
+                query.stop()
+                return
+    finally:
+        signal.signal(signal.SIGTERM, before)
+
+
 def _args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="streamledger")
     p.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
@@ -81,7 +99,7 @@ def main(argv=None) -> None:
         if a.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(a.max_offsets_per_trigger)
         stream = read_topic(spark, a.servers, a.topic, opts)
-        start_ingest(stream, a.lake, a.checkpoint, a.topic, trigger=_trigger(a.once)).awaitTermination()
+        _await(start_ingest(stream, a.lake, a.checkpoint, a.topic, trigger=_trigger(a.once)))
     elif a.command == "publish":
         from streamledger.sources.tables import file_stream_reader
         from streamledger.streaming.publish import start_publish
@@ -89,14 +107,14 @@ def main(argv=None) -> None:
         if not a.servers and not a.topic_path:
             raise SystemExit("publish needs --servers or --topic-path")
         outbox = file_stream_reader(spark, spark.read.parquet(a.outbox).schema).parquet(a.outbox)
-        start_publish(
+        _await(start_publish(
             outbox, a.checkpoint, topic_path=a.topic_path, servers=a.servers, topic=a.topic,
             log_path=a.log, producer_id=a.producer_id, trigger=_trigger(a.once),
-        ).awaitTermination()
+        ))
     elif a.audit_file:
         from streamledger.streaming.monitor import start_file_monitor
 
-        start_file_monitor(spark, a.audit_file, a.tables, a.out, a.checkpoint, a.interval).awaitTermination()
+        _await(start_file_monitor(spark, a.audit_file, a.tables, a.out, a.checkpoint, a.interval))
     else:
         from streamledger.plans.health import audit_writes
         from streamledger.sources.tables import table_path
@@ -110,7 +128,7 @@ def main(argv=None) -> None:
             a.checkpoint,
             a.interval,
         )
-        q.awaitTermination()
+        _await(q)
 
 
 if __name__ == "__main__":

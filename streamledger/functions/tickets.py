@@ -32,9 +32,6 @@ TICKET_SCHEMA = StructType(
 # The five ticket type labels the producers emit (French data values, NFC form).
 KNOWN_TYPES = ("Problème Technique", "Facturation", "Demande Info", "Connexion", "Panne Matérielle")
 
-# The four priority labels the producers emit.
-PRIORITIES = ("BASSE", "MOYENNE", "HAUTE", "CRITIQUE")
-
 # Routing of the ingestion job: (type labels, support team), checked in this order with exact
 # text equality; any other label, NULL included, goes to DEFAULT_TEAM.
 SUPPORT_TEAM_RULES = (

@@ -129,13 +129,14 @@ def late_record_delays(spark: SparkSession, tables: str, offset_range: int = OFF
 
     A record is late when its timestamp is earlier than the newest timestamp among earlier
     offsets of its partition; its delay is that difference in seconds. Exact counts and
-    maximum, approximate quantiles.
+    maximum, approximate quantiles. A partition without late records has 0 of them and no
+    delays.
     """
-    m = read_table(spark, tables, "ticket_messages").select("partition", "offset", "timestamp")
-    behind = max_before(m, ["partition"], ["offset"], "timestamp", offset_bucket(offset_range), "_prev_max")
+    keys = ["topic", "partition"]
+    m = read_table(spark, tables, "ticket_messages").select(*keys, "offset", "timestamp")
+    behind = max_before(m, keys, ["offset"], "timestamp", offset_bucket(offset_range), "_prev_max")
     late = behind.where(F.col("timestamp") < F.col("_prev_max")).select(
-        "partition", seconds_between("_prev_max", "timestamp").alias("delay")
-    )
-    return quantile_summary(
-        late, ["partition"], "delay", (0.5, 0.95, 0.99), ("p50_s", "p95_s", "p99_s"), "late_records", "max_s"
+        *keys, seconds_between("_prev_max", "timestamp").alias("delay")
     )
+    summary = quantile_summary(late, keys, "delay", (0.5, 0.95, 0.99), ("p50_s", "p95_s", "p99_s"), "late_records", "max_s")
+    return m.select(*keys).distinct().join(summary, keys, "left").fillna(0, ["late_records"])

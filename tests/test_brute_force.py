@@ -446,10 +446,14 @@ def test_late_record_delays(spark, request, folder):
         prev = g["timestamp"].cummax().shift(1)
         late = g["timestamp"] < prev
         delays[p] = ((prev[late] - g["timestamp"][late]).dt.total_seconds()).values
+    on_time = {p for p, d in delays.items() if not len(d)}
     delays = {p: d for p, d in delays.items() if len(d)}
     for offset_range in (1 << 20, 5):
         got = {r.partition: r.asDict() for r in late_record_delays(spark, tables, offset_range).collect()}
-        assert set(got) == set(delays)
+        assert set(got) == set(delays) | on_time
+        for p in on_time:
+            row = got.pop(p)
+            assert row["late_records"] == 0 and row["max_s"] is None
         for p, d in delays.items():
             assert got[p]["late_records"] == len(d)
             assert math.isclose(got[p]["max_s"], d.max(), rel_tol=1e-9)

@@ -78,3 +78,20 @@ def test_backfill_completes_a_streamed_lake(spark, small, scratch):
     assert count_lake(spark, lake) == (after, "AVAILABLE")
     tickets = messages.select(F.get_json_object(F.col("value").cast("string"), "$.ticket_id").alias("ticket_id")).dropna()
     assert tickets.join(read_lake(spark, lake)[0], "ticket_id", "left_anti").where("length(ticket_id) = 36").isEmpty()
+
+
+def test_sigterm_stops_a_running_command(spark, small, scratch):
+    import signal
+    import threading
+
+    from streamledger.__main__ import _await
+
+    query = start_publish(stream_table(spark, small, "outbox_tickets"), f"{scratch}/checkpoint", topic_path=f"{scratch}/topic")
+    query.processAllAvailable()
+    timer = threading.Timer(1, os.kill, (os.getpid(), signal.SIGTERM))
+    timer.start()
+    _await(query)
+    assert not query.isActive and query.exception() is None
+    published = read_published(spark, f"{scratch}/topic").count()
+    start_publish(stream_table(spark, small, "outbox_tickets"), f"{scratch}/checkpoint", topic_path=f"{scratch}/topic", trigger=DRAIN).awaitTermination()
+    assert read_published(spark, f"{scratch}/topic").count() == published > 0
