@@ -4,6 +4,7 @@
     python -m streamledger run reconcile_by_type /data/tables --out /data/reports/by_type
     python -m streamledger ingest --servers broker:9092 --lake /data/lake --checkpoint /data/lake_ck
     python -m streamledger publish --outbox /data/outbox --servers broker:9092 --log /data/delivery_log --checkpoint /data/pub_ck
+    python -m streamledger compact /data/lake --target-mb 256
     python -m streamledger monitor /data/tables --out /data/health --checkpoint /data/health_ck
     python -m streamledger monitor /data/lake --audit-file /data/audit_producer.json --out /data/health --checkpoint /data/ck
 
@@ -24,17 +25,17 @@ from streamledger.jobs import JOBS
 from streamledger.session import build_session
 
 
-def _await(query: StreamingQuery) -> None:
-    """Wait until the query ends; on SIGTERM stop it, so that the command exits with 0. A
-    restart goes on from the checkpoint."""
+def _await(*queries: StreamingQuery) -> None:
+    """Wait until one of the queries ends; then, or on SIGTERM, stop them all. A failure is
+    raised, and a stop lets the command exit with 0. A restart goes on from the checkpoints."""
     stop = threading.Event()
     before = signal.signal(signal.SIGTERM, lambda *_: stop.set())
     try:
-        while not query.awaitTermination(1):
-            if stop.is_set():
-                query.stop()
-                return
+        while not stop.is_set() and not any(q.awaitTermination(1) for q in queries):
+            pass
     finally:
+        for q in queries:
+            q.stop()
         signal.signal(signal.SIGTERM, before)
 
 
@@ -55,6 +56,7 @@ def _args(argv=None) -> argparse.Namespace:
     ing.add_argument("--lake", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--max-offsets-per-trigger", type=int, default=None)
+    ing.add_argument("--min-partitions", type=int, default=None, help="read with at least this many tasks")
     ing.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     pub = sub.add_parser("publish", help="publish an outbox folder as it grows, until stopped")
@@ -64,15 +66,21 @@ def _args(argv=None) -> argparse.Namespace:
     pub.add_argument("--servers", help="Kafka brokers; without them records go to --topic-path")
     pub.add_argument("--topic", default=TOPIC)
     pub.add_argument("--topic-path", help="folder of envelope files standing in for the topic")
+    pub.add_argument("--audit", help="keep the producer's audit document under this folder")
     pub.add_argument("--producer-id", type=int, default=0)
     pub.add_argument("--once", action="store_true", help="publish what is available, then stop")
 
     mon = sub.add_parser("monitor", help="append a health report every interval until stopped")
-    mon.add_argument("tables", help="tables folder (audit writes and lake), or the lake folder with --audit-file")
+    mon.add_argument("tables", help="tables folder (audit writes and lake), or the lake folder with --audit or --audit-file")
     mon.add_argument("--audit-file", action="append", help="audit file overwritten in place; repeat for several")
+    mon.add_argument("--audit", help="folder of audit documents kept by `publish --audit`")
     mon.add_argument("--out", required=True)
     mon.add_argument("--checkpoint", required=True)
     mon.add_argument("--interval", default="5 seconds")
+
+    com = sub.add_parser("compact", help="rewrite the small files of a lake as few large ones")
+    com.add_argument("lake")
+    com.add_argument("--target-mb", type=int, default=256)
     return p.parse_args(argv)
 
 
@@ -98,19 +106,37 @@ def main(argv=None) -> None:
         opts = {}
         if a.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(a.max_offsets_per_trigger)
+        if a.min_partitions:
+            opts["minPartitions"] = str(a.min_partitions)
         stream = read_topic(spark, a.servers, a.topic, opts)
         _await(start_ingest(stream, a.lake, a.checkpoint, a.topic, trigger=_trigger(a.once)))
     elif a.command == "publish":
         from streamledger.sources.tables import file_stream_reader
-        from streamledger.streaming.publish import start_publish
+        from streamledger.sources import fs
+        from streamledger.streaming.counters import start_audit_snapshots
+        from streamledger.streaming.publish import start_publish, stream_publish_log
 
         if not a.servers and not a.topic_path:
             raise SystemExit("publish needs --servers or --topic-path")
         outbox = file_stream_reader(spark, spark.read.parquet(a.outbox).schema).parquet(a.outbox)
-        _await(start_publish(
+        publishing = start_publish(
             outbox, a.checkpoint, topic_path=a.topic_path, servers=a.servers, topic=a.topic,
             log_path=a.log, producer_id=a.producer_id, trigger=_trigger(a.once),
-        ))
+        )
+        if a.once or not a.audit:
+            _await(publishing)
+        if a.audit:
+            log = stream_publish_log(spark, fs.ensure_dir(spark, a.log))
+            auditing = start_audit_snapshots(log, a.audit, f"{a.checkpoint}_audit", trigger=_trigger(a.once))
+            _await(auditing, *([] if a.once else [publishing]))
+    elif a.command == "compact":
+        from streamledger.sources.lake import compact_lake
+
+        print(compact_lake(spark, a.lake, a.target_mb * 1024 * 1024), "files replaced")
+    elif a.audit:
+        from streamledger.streaming.monitor import start_documents_monitor
+
+        _await(start_documents_monitor(spark, a.audit, a.tables, a.out, a.checkpoint, a.interval))
     elif a.audit_file:
         from streamledger.streaming.monitor import start_file_monitor
 

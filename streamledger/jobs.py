@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamledger.plans import audit, delivery, health, ingest, lake, topic
-from streamledger.streaming import archive, counters, monitor, publish
+from streamledger.plans import audit, delivery, health, ingest, lake, sites, topic, trace
+from streamledger.streaming import archive, chain, counters, monitor, publish
 from streamledger.streaming import ingest as stream_ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "ticket_batch_ingest": ingest.ticket_batch_ingest,
     "ticket_stream_ingest": stream_ingest.ticket_stream_ingest,
     "ticket_stream_ingest_dedup": stream_ingest.ticket_stream_ingest_dedup,
+    "topic_kafka_ingest": stream_ingest.topic_kafka_ingest,
     "lake_backfill": ingest.lake_backfill,
     "payload_quarantine": ingest.payload_quarantine,
     "payload_quality_by_partition": ingest.payload_quality_by_partition,
@@ -28,6 +29,7 @@ JOBS: dict[str, Job] = {
     # publishing
     "ticket_publish": publish.ticket_publish,
     "ticket_publish_stream": publish.ticket_publish_stream,
+    "outbox_to_lake": chain.outbox_to_lake,
     # delivery log
     "delivery_counters": delivery.delivery_counters,
     "delivery_counters_by_type": delivery.delivery_counters_by_type,
@@ -55,7 +57,11 @@ JOBS: dict[str, Job] = {
     "lost_tickets": health.lost_tickets,
     "ghost_tickets": health.ghost_tickets,
     "daily_delivery_completeness": health.daily_delivery_completeness,
+    "lake_state_unreadable": sites.lake_state_unreadable,
+    "lake_content_check": trace.lake_content_check,
+    "ticket_trace": trace.ticket_trace,
     # lake and topic analytics
+    "client_hot_cold_view": trace.client_hot_cold_view,
     "lake_duplicate_tickets": lake.lake_duplicate_tickets,
     "lake_dedup": lake.lake_dedup,
     "lake_counts_by_team_priority": lake.lake_counts_by_team_priority,

@@ -19,7 +19,8 @@ PENDING = "pending"
 def attempts(log: DataFrame, columns: Sequence[str] | None = None, status: str | None = None) -> DataFrame:
     """One row per attempt_id, narrowed to `columns` before the shuffle.
 
-    Rows sharing an attempt_id are copies, so any one of them stands for the attempt.
+    Rows sharing an attempt_id are copies, so distinct rows are distinct attempts; `distinct`
+    runs as a hash aggregate, while picking one row per id would sort the log.
     `status` keeps only attempts with that final status (filter pushed to the scan).
     """
     if status is not None:
@@ -27,7 +28,7 @@ def attempts(log: DataFrame, columns: Sequence[str] | None = None, status: str |
     if columns is not None:
         cols = list(dict.fromkeys(["attempt_id", *columns]))
         log = log.select(*cols)
-    return log.dropDuplicates(["attempt_id"])
+    return log.distinct()
 
 
 def last_event(sent_at: str = "sent_at", outcome_at: str = "outcome_at") -> Column:

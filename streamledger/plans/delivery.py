@@ -31,6 +31,7 @@ from streamledger.sources import fs
 from streamledger.sources.audit_files import read_audit_documents, write_audit_documents
 from streamledger.sources.tables import read_table
 
+RUN_SALTS = 64
 COUNTER_COLUMNS = ("sent_attempts", "confirmed", "errors", "start_time", "last_update")
 
 
@@ -244,7 +245,9 @@ def run_exit_summary(spark: SparkSession, tables: str) -> DataFrame:
     snaps = read_table(spark, tables, "audit_snapshots")
     att = C.attempts(log, ["producer_id", "run_id", "status", "sent_at", "outcome_at"])
     last_snap = snaps.groupBy("run_id").agg(F.max("written_at").alias("last_snapshot_at"))
-    j = att.join(last_snap, "run_id", "left")
+    # a long run holds a large share of all attempts: spread each run over RUN_SALTS join keys
+    salted = last_snap.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(RUN_SALTS - 1))))
+    j = att.withColumn("_salt", F.pmod(F.hash("attempt_id"), F.lit(RUN_SALTS))).join(salted, ["run_id", "_salt"], "left")
     unsaved = (F.col("status") == C.CONFIRMED) & (
         F.col("last_snapshot_at").isNull() | (F.col("outcome_at") > F.col("last_snapshot_at"))
     )

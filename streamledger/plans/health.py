@@ -9,10 +9,10 @@ from streamledger.functions.health import AUDIT_BATCH_SIZE, health_status
 from streamledger.functions.tickets import support_team
 from streamledger.functions.times import utc_day
 from streamledger.operators import counters as C
-from streamledger.operators.audit import NOT_STARTED, OK, READ_ERROR, audit_current_state
+from streamledger.operators.audit import NOT_STARTED, OK, READ_ERROR, audit_current_state, with_audit_fields
 from streamledger.operators.reconcile import count_stored, reconcile
 from streamledger.sources import fs
-from streamledger.sources.audit_files import read_audit_files
+from streamledger.sources.audit_files import read_audit_documents, read_audit_files
 from streamledger.sources.lake import count_lake
 from streamledger.sources.tables import read_table, table_path
 
@@ -56,6 +56,18 @@ def file_health_report(
     return _report(spark, present, latest, lake_path, audit_batch_size)
 
 
+def documents_health_report(
+    spark: SparkSession,
+    audit_root: str,
+    lake_path: str,
+    audit_batch_size: int = AUDIT_BATCH_SIZE,
+) -> DataFrame:
+    """The same report over the audit documents that `write_audit_documents` keeps under
+    `audit_root`; NOT_STARTED before the first complete version."""
+    cur = with_audit_fields(read_audit_documents(spark, audit_root).select("producer_id", F.col("value").alias("body")))
+    return _report(spark, cur, F.struct("last_update", "audit_time"), lake_path, audit_batch_size)
+
+
 def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_batch_size: int) -> DataFrame:
     summary = cur.agg(
         F.count(F.lit(1)).alias("_paths"),

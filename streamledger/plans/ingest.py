@@ -122,13 +122,17 @@ def team_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_backlog_by_partition(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic partition: ticket records the lake does not hold yet, the oldest one's
     timestamp, and the partition's highest offset."""
-    t = routed_tickets(read_table(spark, tables, "ticket_messages"), TOPIC, keep=["partition", "offset", "timestamp"])
-    lake = read_table(spark, tables, "lake_tickets")
-    stored = lake.select("ticket_id").where(F.col("ticket_id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    j = t.select("partition", "offset", "timestamp", "ticket_id").join(stored, "ticket_id", "left")
-    pending = F.col("ticket_id").isNotNull() & F.col("_stored").isNull()
-    return j.groupBy("partition").agg(
-        F.count_if(pending).alias("backlog"),
-        F.min(F.when(pending, F.col("timestamp"))).alias("oldest_timestamp"),
-        F.max("offset").alias("max_offset"),
+    messages = read_table(spark, tables, "ticket_messages")
+    records = routed_tickets(messages, TOPIC, keep=["partition", "timestamp"]).where(F.col("ticket_id").isNotNull())
+    stored = read_table(spark, tables, "lake_tickets").select("ticket_id")
+    waiting = (
+        records.select("partition", "timestamp", "ticket_id")
+        .join(stored, "ticket_id", "left_anti")
+        .groupBy("partition")
+        .agg(F.count(F.lit(1)).alias("backlog"), F.min("timestamp").alias("oldest_timestamp"))
+    )
+    # the highest offset needs no payload: a separate scan of two narrow columns
+    ends = messages.where(F.col("topic") == TOPIC).groupBy("partition").agg(F.max("offset").alias("max_offset"))
+    return ends.join(waiting, "partition", "left").select(
+        "partition", F.coalesce("backlog", F.lit(0)).alias("backlog"), "oldest_timestamp", "max_offset"
     )

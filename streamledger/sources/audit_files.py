@@ -26,7 +26,8 @@ def version_path(root: str, version: int) -> str:
 def write_audit_documents(
     docs: DataFrame, root: str, version: int, key: str = "producer_id", keep_complete: bool = False
 ) -> str:
-    """Write one JSON document per `key` (column `value` holds the text) as version `version`.
+    """Write one JSON document per `key` (column `value` holds the text) as version `version`:
+    one small table, however many producers there are.
 
     Re-running the same version replaces it, so a replayed batch never adds documents;
     with `keep_complete` a version that was already completely written is left as it is.
@@ -34,7 +35,7 @@ def write_audit_documents(
     path = version_path(root, version)
     if keep_complete and "_SUCCESS" in fs.list_names(docs.sparkSession, path):
         return path
-    docs.select(key, "value").write.mode("overwrite").partitionBy(key).text(path)
+    docs.select(key, "value").write.mode("overwrite").parquet(path)
     return path
 
 
@@ -53,7 +54,7 @@ def read_audit_documents(spark: SparkSession, root: str, key: str = "producer_id
     if path is None:
         df = spark.createDataFrame([], f"value string, {key} bigint")
     else:
-        df = spark.read.text(path)
+        df = spark.read.parquet(path)
     return df.select(F.col(key).cast("bigint").alias(key), "value", F.from_json("value", AUDIT_DOC_SCHEMA).alias("doc"))
 
 

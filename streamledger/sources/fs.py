@@ -43,6 +43,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def ensure_dir(spark: SparkSession, path: str) -> str:
+    """Create a folder if it does not exist; returns its path."""
+    fs, p = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+    return path
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder; empty when it does not exist."""
     fs, p = _jvm_fs(spark, path)

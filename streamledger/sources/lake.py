@@ -7,8 +7,14 @@ or foreign writers are not counted.
 
 from __future__ import annotations
 
+import time
+import uuid
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from streamledger.sources import fs
@@ -41,9 +47,12 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA)
     if not fs.exists(spark, path):
         return empty, MISSING
     try:
-        df = spark.read.schema(schema).parquet(path)
-        if fs.exists(spark, batch_rows_path(path)):
-            df = df.unionByName(spark.read.schema(schema).parquet(batch_rows_path(path)))
+        done = compactions(spark, path)
+        if done:
+            parts = [[f"{folder}/rows" for folder in done], uncompacted_files(spark, path)]
+        else:
+            parts = [[folder] for folder in _folders(spark, path)]
+        df = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(*p) for p in parts if p])
         df.schema  # plan the read now so listing and metadata-log errors surface here
         return df, AVAILABLE
     except AnalysisException:  # the monitor reports an unreadable lake instead of failing
@@ -73,6 +82,48 @@ def batch_rows_path(path: str) -> str:
     return path.rstrip("/") + "_batch_rows"
 
 
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the lake's rows. They are read one by one, as Spark follows a sink
+    log only in a folder read alone."""
+    return [path, *([batch_rows_path(path)] if fs.exists(spark, batch_rows_path(path)) else [])]
+
+
+def compactions(spark: SparkSession, path: str) -> list[str]:
+    """The finished compactions of a lake: folders with `rows` and the `files` they replace."""
+    root = path.rstrip("/") + "_compacted"
+    return [f"{root}/{n}" for n in sorted(fs.list_names(spark, root)) if "_SUCCESS" in fs.list_names(spark, f"{root}/{n}/files")]
+
+
+def uncompacted_files(spark: SparkSession, path: str) -> list[str]:
+    """Committed lake files that no finished compaction replaces."""
+    done = compactions(spark, path)
+    replaced = {r.file for r in spark.read.parquet(*[f"{d}/files" for d in done]).toLocalIterator()} if done else set()
+    files = [unquote(f) for folder in _folders(spark, path) for f in spark.read.schema(LAKE_SCHEMA).parquet(folder).inputFiles()]
+    return [f for f in files if f not in replaced]
+
+
+def compact_lake(spark: SparkSession, path: str, target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Rewrite the lake's small files as few files near `target_bytes`; returns how many it replaced.
+
+    The new files lie beside the lake in `<lake>_compacted`, with the list of the files they
+    replace written last. Until that list is complete `read_lake` reads the old files, and from
+    then on the new ones, so a run that breaks off changes nothing. The lake folder itself is
+    not touched: a running ingestion goes on from its checkpoint, and what it appends is read
+    as before and taken by the next compaction. Replaced files stay until their owner removes
+    them. Run one compaction of a lake at a time.
+    """
+    files = uncompacted_files(spark, path)
+    if len(files) < 2:
+        return 0
+    rows = spark.read.schema(LAKE_SCHEMA).parquet(*files)
+    sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    total = sizes.agg(F.sum("file_size")).first()[0] or 0
+    out = f"{path.rstrip('/')}_compacted/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    rows.repartition(max(1, round(total / target_bytes))).write.parquet(f"{out}/rows")
+    spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.parquet(f"{out}/files")
+    return len(files)
+
+
 def append_lake(rows: DataFrame, path: str) -> None:
     """Append a batch of enriched tickets to the lake (one Spark job, atomic commit)."""
     streamed = "_spark_metadata" in fs.list_names(rows.sparkSession, path)

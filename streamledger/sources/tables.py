@@ -14,7 +14,7 @@ from streamledger.sources import fs
 KEEP_EVERY_FILE = "36500d"
 
 
-def file_stream_reader(spark: SparkSession, schema: StructType, max_files_per_trigger: int | None = None) -> DataStreamReader:
+def file_stream_reader(spark: SparkSession, schema: StructType | str, max_files_per_trigger: int | None = None) -> DataStreamReader:
     """A file-stream reader that processes every new file exactly once, whatever its age."""
     reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_EVERY_FILE)
     if max_files_per_trigger:

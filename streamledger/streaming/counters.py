@@ -19,7 +19,14 @@ from streamledger.plans.delivery import COUNTER_COLUMNS, audit_documents, docume
 from streamledger.sources import fs
 from streamledger.sources.audit_files import read_audit_documents, write_audit_documents
 from streamledger.sources.tables import stream_table
-from streamledger.streaming.runner import DRAIN, await_drained, read_latest_per_key, versioned_writer, with_trigger
+from streamledger.streaming.runner import (
+    DRAIN,
+    PACK_EVERY,
+    await_drained,
+    read_latest_per_key,
+    versioned_writer,
+    with_trigger,
+)
 
 
 def running_counters(log: DataFrame, keys: Sequence[str] = ("producer_id",)) -> DataFrame:
@@ -35,12 +42,13 @@ def start_delivery_counters(
     checkpoint: str,
     keys: Sequence[str] = ("producer_id",),
     trigger: Mapping[str, object] | None = None,
+    pack_every: int = PACK_EVERY,
 ) -> StreamingQuery:
     """Update the counters after every micro-batch; changed keys go to `out/batch_id=N`."""
     w = (
         running_counters(log, keys)
         .writeStream.outputMode("update")
-        .foreachBatch(versioned_writer(out))
+        .foreachBatch(versioned_writer(out, keys, pack_every))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(w, trigger).start()
@@ -116,7 +124,7 @@ def start_team_counts(
     w = (
         running_team_counts(messages, topic)
         .writeStream.outputMode("update")
-        .foreachBatch(versioned_writer(out))
+        .foreachBatch(versioned_writer(out, ["support_team"]))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(w, trigger).start()

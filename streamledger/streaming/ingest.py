@@ -49,15 +49,30 @@ def start_ingest(
     return with_trigger(w, trigger).start()
 
 
+def topic_kafka_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest one topic out of all that a broker holds; return the lake as stored.
+
+    `broker_messages` stands for the broker. Against a live one, the `ingest` command runs the
+    same ingestion over `read_topic`, which bounds micro-batches and splits partitions.
+    """
+    lake, ck = lake_checkpoint(fs.job_dir(spark, "topic_kafka_ingest"))
+    await_drained(start_ingest(stream_table(spark, tables, "broker_messages"), lake, ck, trigger=DRAIN))
+    return read_lake(spark, lake)[0]
+
+
 def drop_repeated_records(messages: DataFrame) -> DataFrame:
     """Keep one record per distinct (key, value) bytes, NULL equal to NULL, over the whole
     stream; records with a NULL or empty value are all kept.
 
-    Streaming deduplication keeps every seen pair in the checkpointed state store, keyed
-    (and so partitioned) by the pair, which survives restarts.
+    The checkpointed state store keeps 32 bytes for each pair seen, the SHA-256 of the pair,
+    whatever the payload's size. Records without a value pass by the state.
     """
-    once = F.when(F.col("value").isNull() | (F.length("value") == 0), F.struct("topic", "partition", "offset"))
-    return messages.withColumn("_once", once).dropDuplicates(["key", "value", "_once"]).drop("_once")
+    empty = F.col("value").isNull() | (F.length("value") == 0)
+    # the key's length in front keeps (ab, c) and (a, bc) apart
+    key_part = F.coalesce(F.concat(F.encode(F.concat(F.length("key").cast("string"), F.lit(":")), "UTF-8"), F.col("key")), F.encode(F.lit("-"), "UTF-8"))
+    pair = F.unhex(F.sha2(F.concat(key_part, F.col("value")), 256))
+    valued = messages.where(~empty).withColumn("_pair", pair).dropDuplicates(["_pair"]).drop("_pair")
+    return valued.unionByName(messages.where(empty))
 
 
 def start_ingest_dedup(

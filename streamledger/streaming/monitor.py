@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamledger.functions.health import AUDIT_BATCH_SIZE
-from streamledger.plans.health import REPORT_COLUMNS, audit_writes, file_health_report, health_report_frame
+from streamledger.plans.health import (
+    REPORT_COLUMNS,
+    audit_writes,
+    documents_health_report,
+    file_health_report,
+    health_report_frame,
+)
 from streamledger.sources import fs
 from streamledger.sources.tables import table_path
-from streamledger.streaming.runner import read_complete, wait_for_folders, write_once
+from streamledger.streaming.runner import pack_folders, read_complete, wait_for_folders, write_once
 
 MONITOR_INTERVAL = "5 seconds"
 
@@ -36,6 +42,7 @@ def start_report_ticks(
 
     def tick(_: DataFrame, batch_id: int) -> None:
         write_once(report(), f"{out}/tick={batch_id}")
+        pack_folders(spark, out, "tick=", batch_id)
 
     return (
         clock.writeStream.foreachBatch(tick)
@@ -75,6 +82,21 @@ def start_file_monitor(
     )
 
 
+def start_documents_monitor(
+    spark: SparkSession,
+    audit_root: str,
+    lake_path: str,
+    out: str,
+    checkpoint: str,
+    interval: str = MONITOR_INTERVAL,
+    audit_batch_size: int = AUDIT_BATCH_SIZE,
+) -> StreamingQuery:
+    """Health reports over the audit documents that the publisher writes under `audit_root`."""
+    return start_report_ticks(
+        spark, lambda: documents_health_report(spark, audit_root, lake_path, audit_batch_size), out, checkpoint, interval
+    )
+
+
 def read_reports(spark: SparkSession, out: str) -> DataFrame:
     """All appended reports with their tick number (completed ticks only)."""
     df = read_complete(spark, out, "tick=")

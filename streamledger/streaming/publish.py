@@ -20,7 +20,7 @@ from streamledger.functions.tickets import TICKET_FIELDS, TOPIC
 from streamledger.operators.messages import ticket_json
 from streamledger.operators.numbering import with_consecutive_ids
 from streamledger.sources import fs
-from streamledger.sources.tables import read_table, stream_table
+from streamledger.sources.tables import file_stream_reader, read_table, stream_table
 from streamledger.sources.topic import write_topic
 from streamledger.streaming.runner import (
     DRAIN,
@@ -33,6 +33,17 @@ from streamledger.streaming.runner import (
 )
 
 
+DELIVERY_LOG_SCHEMA = (
+    "attempt_id bigint, producer_id bigint, run_id bigint, ticket_id string, client_id int, type string, "
+    "sent_at timestamp, status string, outcome_at timestamp, partition int, offset bigint, error string"
+)
+
+
+def stream_publish_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log that `publish_batch` writes, as a stream of attempts."""
+    return file_stream_reader(spark, DELIVERY_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
+
+
 def outbox_records(outbox: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Outbox rows as topic records plus the ticket columns the delivery log needs."""
     return outbox.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from streamledger.sources import fs
 
 DRAIN = {"availableNow": True}
+PACK_EVERY = 100  # batches after which their folders are packed into one
 
 
 def with_trigger(writer: DataStreamWriter, trigger: Mapping[str, object] | None) -> DataStreamWriter:
@@ -46,28 +48,62 @@ def write_once(df: DataFrame, folder: str) -> bool:
     return True
 
 
-def versioned_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that writes each micro-batch to its own `batch_id=N` folder.
+def versioned_writer(root: str, keys: Sequence[str], pack_every: int = PACK_EVERY) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink for updates per `keys`: each micro-batch goes to its own `batch_id=N`
+    folder, and every `pack_every` batches the newest row of each key is packed.
 
     A replayed batch id finds its folder complete and adds nothing.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_once(df, batch_folder(root, batch_id))
+        pack_folders(df.sparkSession, root, "batch_id=", batch_id, pack_every, lambda rows: newest_per_key(rows, keys))
 
     return write
 
 
+def newest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key with the highest `batch_id`."""
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
+    return newest.select(*keys, "_r.*")
+
+
+def pack_folders(
+    spark: SparkSession,
+    root: str,
+    prefix: str,
+    last: int,
+    every: int = PACK_EVERY,
+    reduce_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """After every `every` folders, write all that `read_complete` returns up to folder `last`
+    into one, so that readers open that pack and the few folders behind it, however long the
+    stream has run."""
+    if (last + 1) % every == 0:
+        write_once(reduce_rows(read_complete(spark, root, prefix)), f"{root.rstrip('/')}/_packed/{last}")
+
+
+def newest_pack(spark: SparkSession, root: str) -> int | None:
+    """The number of the last folder in the newest complete pack; None before the first."""
+    packs = f"{root.rstrip('/')}/_packed"
+    return next((n for n in sorted(map(int, fs.list_names(spark, packs)), reverse=True) if is_complete(spark, f"{packs}/{n}")), None)
+
+
 def read_complete(spark: SparkSession, root: str, prefix: str) -> DataFrame | None:
     """Read the `<prefix>N` folders under root whose write completed, keeping N as a column;
-    None when there is none. A folder caught mid-write is left out."""
+    None when there is none. A folder caught mid-write is left out, and folders in a pack are
+    read from there."""
+    root, packed = root.rstrip("/"), newest_pack(spark, root)
+    names = [n for n in fs.list_names(spark, root) if n.startswith(prefix)]
     done = [
-        f"{root.rstrip('/')}/{n}" for n in fs.list_names(spark, root)
-        if n.startswith(prefix) and is_complete(spark, f"{root.rstrip('/')}/{n}")
+        f"{root}/{n}" for n in names
+        if (packed is None or int(n.removeprefix(prefix)) > packed) and is_complete(spark, f"{root}/{n}")
     ]
-    if not done:
-        return None
-    return spark.read.option("basePath", root).parquet(*done)
+    parts = [spark.read.option("basePath", root).parquet(*done)] if done else []
+    if packed is not None:
+        parts.append(spark.read.parquet(f"{root}/_packed/{packed}"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def read_latest_per_key(
@@ -85,8 +121,7 @@ def read_latest_per_key(
         if empty_schema is None:
             raise FileNotFoundError(f"no completed batch under {root}")
         return spark.createDataFrame([], empty_schema)
-    latest = F.max(F.struct("batch_id", *values)).alias("_r")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
+    return newest_per_key(df, keys).select(*keys, *values)
 
 
 def wait_for_folders(spark: SparkSession, root: str, prefix: str, count: int, timeout_s: float) -> None:

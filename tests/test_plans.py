@@ -5,7 +5,7 @@ import io
 import re
 
 from streamledger.operators.enrich import ticket_etl
-from streamledger.plans import audit, delivery, topic
+from streamledger.plans import audit, delivery, ingest, topic
 
 
 def formatted(df) -> str:
@@ -65,5 +65,19 @@ def test_no_job_runs_python_or_pairs_all_rows(spark, small):
 
     for name in BATCH_JOBS:
         plan = executed(JOBS[name](spark, small))
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        # Parquet files held as bytes in a column can only be decoded in Python
+        python = () if name == "lake_state_unreadable" else ("ArrowEvalPython",)
+        for bad in ("BatchEvalPython", *python, "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_hot_join_keys_are_spread(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        runs = executed(delivery.run_exit_summary(spark, small))
+        assert re.search(r"hashpartitioning\(run_id#\d+L?, _salt#\d+", runs)
+        backlog = executed(ingest.ingest_backlog_by_partition(spark, small))
+        assert re.search(r"Filter isnotnull\(.*ticket_id", backlog) and "LeftAnti" in backlog
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
