@@ -24,11 +24,12 @@ WINDOW = 20
 #: For each character class, the least bits a character in some window. A window of 20
 #: different characters has 4.32.
 CLASSES = [("^[0-9]+$", 99.0), ("^[0-9A-Fa-f]+$", 3.0), ("^[a-z]+$|^[A-Z]+$|^[A-Z][a-z]+$", 99.0), ("^[^0-9]+$", 4.1), ("", 3.6)]
-#: Harmless forms: UUIDs, words joined by signs, paths, placeholders.
+#: Harmless forms: UUIDs, words joined by signs, paths, placeholders. Possessive quantifiers
+#: keep the time linear for candidates of any length.
 ALLOWED = [
     r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
-    r"^[A-Za-z]*([-_/=+]+[A-Za-z]*)+$",
-    r"^([-_/=+]*[A-Za-z]+[0-9]{0,4})([-_/]+([A-Za-z]+|[0-9]{1,4}))+[-_/=+]*$",
+    r"^[A-Za-z]*+[-_/=+][-_/=+A-Za-z]*+$",
+    r"^[-_/=+]*+[A-Za-z]++[0-9]{0,4}+(?:[-_/]++(?:[A-Za-z]++|[0-9]{1,4}+))++[-_/=+]*+$",
     r"(?i)example|placeholder|changeme|xxxx|0123456789|abcdefgh",
 ]
 
@@ -72,6 +73,14 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     return F.log2(F.lit(float(window))) - F.aggregate(steps, start, move, lambda s: s["least"]) / window
 
 
+def highest_entropy(value: Column, window: int = WINDOW, part: int = 500) -> Column:
+    """`peak_entropy` for texts of any length, such as embedded files. Finding a character takes
+    time by its position, so a long text is cut into parts that share `window` - 1 characters."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - window + 1, F.lit(1)), F.lit(part))
+    parts = F.transform(starts, lambda i: F.substring(value, i, F.lit(part + window - 1)))
+    return F.array_max(F.transform(parts, lambda p: peak_entropy(p, window)))
+
+
 def _is_random(value: Column, window: int, allowed: Sequence[str]) -> Column:
     bar = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
@@ -79,7 +88,7 @@ def _is_random(value: Column, window: int, allowed: Sequence[str]) -> Column:
     harmless = F.lit(False)
     for pattern in allowed:
         harmless |= value.rlike(pattern)
-    return F.when(harmless | (bar > 10), False).otherwise(peak_entropy(value, window) >= bar)
+    return F.when(harmless | (bar > 10), False).otherwise(highest_entropy(value, window) >= bar)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", window: int = WINDOW, allowed: Sequence[str] = ALLOWED) -> DataFrame:

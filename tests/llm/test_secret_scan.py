@@ -49,3 +49,12 @@ def test_random_strings_and_allow_list(spark):
 
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_very_long_candidates(spark):
+    """Embedded files and long rules of signs, made up for the test, take linear time."""
+    blob = "".join("aZ4kQ9xB7mT2vL8nR5cW"[(i * i + i // 7) % 20] for i in range(8_000))
+    texts = {"blob": blob, "dashes": "-" * 60 + "1", "path": "a-b/" * 20_000, "end": "z" * 3_000 + "aZ4kQ9xB7mT2vL8nR5cW"}
+    found = find_secrets(spark.createDataFrame(list(texts.items()), "name string, text string"))
+    spans = {r["name"]: [tuple(s) for s in r["secrets"]] for r in found.collect()}
+    assert spans == {"blob": [(0, 8_000, "entropy")], "dashes": [], "path": [], "end": [(0, 3_020, "entropy")]}
