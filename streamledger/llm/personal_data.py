@@ -28,8 +28,10 @@ from streamledger.llm.words import Texts, as_bytes, slices
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["email", "ip", "card", "phone", "term"]
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# starts only where a run of digits starts, so that a long run is read once
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
@@ -54,13 +56,26 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses stand. Each is found from its @ backwards, so the time stays
+    linear for runs of letters of any length."""
+    free = 0
+    for host in MAIL_HOST.finditer(text):
+        before = text[free : host.start()]
+        if size := len(before) - len(before.rstrip(MAILBOX)):
+            free = host.end()
+            yield host.start() - size, free
+        else:
+            free = host.start() + 1
+
+
 def known_forms(text: str) -> list[tuple[int, int, int, str]]:
     """Spans (start, kind, end, value without separators), leftmost first for each kind."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end(), m[0].lower()) for m in EMAIL.finditer(text)]
+        found += [(start, 0, end, text[start:end].lower()) for start, end in emails(text)]
     for m in IP.finditer(text):
-        if max(map(int, m[0].split("."))) <= 255:
+        if all(len(n := part.lstrip("0")) <= 3 and int(n or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end(), m[0]))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := NO_DIGIT.sub("", m[0])) <= 19 and luhn(digits):

@@ -4,7 +4,7 @@ are made up for the test."""
 import random
 import re
 
-from streamledger.llm.personal_data import find_personal_data, remove_personal_data
+from streamledger.llm.personal_data import IP, emails, find_personal_data, known_forms, remove_personal_data
 
 
 def luhn(digits):
@@ -55,3 +55,19 @@ def test_odd_rows(spark):
     assert cleaned.columns == docs.columns
     assert sorted(map(str, (x.text for x in cleaned.collect()))) == ["<email>", "<email>", "None"]
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_forms_behind_very_long_runs():
+    """Long runs of letters and digits are read once. The addresses are made up for the test."""
+    text = "a" * 200_000 + " x@y.example " + "1" * 200_000 + " 10.0.0.1 " + "1" * 5_000 + ".2.3.4"
+    assert [(k, value) for _, k, _, value in known_forms(text)] == [(0, "x@y.example"), (1, "10.0.0.1")]
+
+
+def test_forms_equal_the_plain_patterns():
+    plain_email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    plain_ip = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+    draw = random.Random(3)
+    for _ in range(20_000):
+        mail, ip = ("".join(draw.choices(letters, k=draw.randint(1, 24))) for letters in ("ab_@@..- é", "12....a"))
+        assert list(emails(mail)) == [m.span() for m in plain_email.finditer(mail)]
+        assert [m.span() for m in IP.finditer(ip)] == [m.span() for m in plain_ip.finditer(ip)]
