@@ -41,8 +41,8 @@ def private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    """Tokenize the documents and pack their ids into sequences."""
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
