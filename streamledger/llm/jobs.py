@@ -34,9 +34,10 @@ def _span_digests(found: DataFrame, column: str, known: list[str], extra: str) -
 
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document lie in passages of 35 words or more that repeat in the
-    corpus, and a digest of what is left."""
+    corpus, and a digest of the words that are left, joined by one space."""
     kept = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:

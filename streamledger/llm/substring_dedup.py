@@ -17,6 +17,7 @@ runs of such suffixes form the maximal repeated passages. The tree is never buil
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ from streamledger.llm.words import Texts, as_bytes, grams, inside, new_groups, s
 MIN_WORDS = 35
 PREFIX_WORDS = 8
 GROUP_LIMIT = 50_000
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 NEW_FIELDS = "n_words long, n_removed long, removed_passages array<struct<start:int,end:int>>"
 NEW_COLUMNS = ["n_words", "n_removed", "removed_passages"]
 
@@ -141,13 +143,14 @@ def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(min_words: int):
-    """Cut the words under repeated windows out of each text and list the passages."""
+    """Cut the passages under repeated windows out of each text and list them."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed, passages = [], [], [], []
             for text, windows in zip(as_bytes(batch.column("_text")), batch.column("_windows"), strict=True):
-                words = text.as_py().split()  # splits at the same six bytes
+                text = text.as_py()
+                words = [m.span() for m in WORD.finditer(text)] if windows.is_valid else text.split()  # splits at the same six bytes
                 spans: list[dict[str, int]] = []
                 if windows.is_valid:
                     for s in np.sort(windows.values.flatten().to_numpy()).tolist():
@@ -157,12 +160,11 @@ def _cut(min_words: int):
                             spans.append({"start": s, "end": s + min_words})
                 left, at = [], 0
                 for span in spans:
-                    left += words[at : span["start"]]
-                    at = span["end"]
-                left += words[at:]
-                kept.append(b" ".join(left))
+                    left.append(text[at : words[span["start"]][0]])
+                    at = words[span["end"] - 1][1] + (words[span["start"]][0] == 0)  # no text starts with the gap behind a passage
+                kept.append(b"".join([*left, text[at:]]))
                 n_words.append(len(words))
-                n_removed.append(len(words) - len(left))
+                n_removed.append(sum(span["end"] - span["start"] for span in spans))
                 passages.append(spans)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_others"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
@@ -184,9 +186,11 @@ def remove_repeated_passages(
     """Remove every word inside a `min_words`-word sequence that also starts elsewhere.
 
     All copies go, the first one too, and repeats inside one text count. Returns `docs`
-    with the remaining words, joined by one space, as the text, and with `n_words`,
-    `n_removed` and `removed_passages` (maximal passages as word positions, end exclusive).
-    Columns of `docs` with these names are replaced.
+    with each passage cut out of its text, from its first word to its last, and with
+    `n_words`, `n_removed` and `removed_passages` (maximal passages as word positions, end
+    exclusive). Line breaks and spaces around a passage stay, but for the one behind a passage
+    that opens its text; texts without a passage stay as they are. Columns of `docs` with the
+    new names are replaced.
 
     A NULL text has no words and becomes empty. NULL and repeated ids are fine: each row
     counts as a text of its own, so equal rows are copies of one another. An empty table

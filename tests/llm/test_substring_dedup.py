@@ -10,12 +10,16 @@ from streamledger.llm.substring_dedup import remove_repeated_passages
 
 
 def brute_force(texts, k):
-    words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    places = [list(re.finditer(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
+    words = [[m[0] for m in p] for p in places]
     windows = Counter(tuple(w[i : i + k]) for w in words for i in range(len(w) - k + 1))
     out = []
-    for w in words:
+    for text, p, w in zip(texts, places, words, strict=True):
         gone = {j for i in range(len(w) - k + 1) if windows[tuple(w[i : i + k])] > 1 for j in range(i, i + k)}
-        out.append((len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone)))
+        cut = {c for j in gone for c in range(*p[j].span())} | {c for j in gone if j + 1 in gone for c in range(p[j].end(), p[j + 1].start())}
+        if 0 in cut:  # the gap behind an opening passage loses one character
+            cut.add(next(i for i in range(len(text) + 1) if i not in cut))
+        out.append((len(w), len(gone), "".join(c for i, c in enumerate(text or "") if i not in cut)))
     return out
 
 
@@ -39,6 +43,13 @@ def test_matches_brute_force(spark, group_limit):
     assert [rows[i] for i in range(len(texts))] == brute_force(texts, 12)
 
 
+def test_layout_stays(spark):
+    clean = "  Title\n\n\tindented  line\r\nlast\n"
+    passage = "\n".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, clean), (2, f"One\n\n{passage}\n\n  two\n"), (3, passage)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == {1: clean, 2: "One\n\n\n\n  two\n", 3: ""}
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(None, text, 1, 2), (7, text + " tail", 3, 4), (7, "short", 5, 6), (7, "short", 5, 6), (None, None, 7, 8)]
