@@ -24,11 +24,11 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _span_digests(found: DataFrame, column: str, known: list[str], extra: str) -> DataFrame:
+def _span_digests(found: DataFrame, column: str, known: list[str]) -> DataFrame:
     """Numbers of each known kind, a digest of the known spans, and all spans as text."""
     of = lambda kind: F.size(F.filter(column, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *map(of, known), F.sha2(_listed(F.filter(column, lambda s: s["kind"] != extra)), 256).alias("base_sha256"), _listed(F.col(column)).alias("spans")
+        "doc_id", *map(of, known), F.sha2(_listed(F.filter(column, lambda s: s["kind"].isin(known))), 256).alias("base_sha256"), _listed(F.col(column)).alias("spans")
     )
 
 
@@ -71,7 +71,7 @@ def fingerprint_edits(spark: SparkSession, tables: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
     found = secret_scan.find_secrets(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
-    return _span_digests(found, "secrets", ["assign", "access", "hex"], "entropy")
+    return _span_digests(found, "secrets", ["assign", "access", "hex"])
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,7 +87,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds personal data or terms that disclose it."""
     found = personal_data.find_personal_data(read_table(spark, tables, "documents").select("doc_id", "text"))
-    return _span_digests(found, "personal_data", ["email", "ip", "card", "phone"], "term")
+    return _span_digests(found, "personal_data", ["email", "ip", "card", "phone"])
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,7 +27,7 @@ from streamledger.llm.tables import ROW_KEYS, packed, unpacked, written
 from streamledger.llm.words import Texts, as_bytes, slices
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ["email", "ip", "card", "phone", "term"]
+KINDS = ["email", "ip", "card", "phone", "term", "number"]
 MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # starts only where a run of digits starts, so that a long run is read once
@@ -35,6 +35,9 @@ IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
+DIGITS = re.compile(r"[0-9]+")
+#: How card numbers are written: the digits of each group.
+CARD_GROUPS = [*((n,) for n in range(14, 20)), (4, 4, 4, 4), (4, 4, 4, 4, 1), (4, 4, 4, 4, 2), (4, 4, 4, 4, 3), (4, 6, 4), (4, 6, 5)]
 
 #: Terms this many words before or after an entity count as near it.
 NEAR_WORDS = 8
@@ -69,21 +72,59 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             free = host.start() + 1
 
 
+def _cards_within(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """Card numbers among the groups of digits of a longer run."""
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    sizes = [b - a for a, b in groups]
+    for i in range(len(groups)):
+        for form in CARD_GROUPS:
+            if tuple(sizes[i : i + len(form)]) == form:
+                a, b = groups[i][0], groups[i + len(form) - 1][1]
+                if luhn(digits := NO_DIGIT.sub("", text[a:b])):
+                    yield a, b, digits
+
+
+def _phone_within(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """The phone number that opens a longer run: as many groups of digits as it can have."""
+    digits, last = "", None
+    for m in DIGITS.finditer(text, start, end):
+        digits += m[0]
+        if len(digits) > 15:
+            break
+        if len(digits) >= 10:
+            last = start, m.end(), digits
+    if last:
+        yield last
+
+
 def known_forms(text: str) -> list[tuple[int, int, int, str]]:
-    """Spans (start, kind, end, value without separators), leftmost first for each kind."""
-    found = []
+    """Spans (start, kind, end, value without separators), leftmost first for each kind.
+
+    Numbers written one behind another can match as one that is not valid. Card and phone
+    numbers inside of it are of the kind `number`."""
+    found, joined = [], []
     if "@" in text:
         found += [(start, 0, end, text[start:end].lower()) for start, end in emails(text)]
     for m in IP.finditer(text):
         if all(len(n := part.lstrip("0")) <= 3 and int(n or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end(), m[0]))
     for m in CARD.finditer(text):
-        if m.end() - m.start() >= 14 and 14 <= len(digits := NO_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
+        if m.end() - m.start() < 14:
+            continue
+        if 14 <= len(digits := NO_DIGIT.sub("", m[0])) <= 19 and luhn(digits):
             found.append((m.start(), 2, m.end(), digits))
+        elif len(digits) < m.end() - m.start():
+            joined += _cards_within(text, *m.span())
     if "+" in text:
         for m in PHONE.finditer(text):
             if 10 <= len(digits := NO_DIGIT.sub("", m[0])) <= 15:
                 found.append((m.start(), 3, m.end(), digits))
+            elif len(digits) > 15:
+                # an address behind the number is not part of it
+                end = min((s for s, *_ in found if m.start() < s < m.end()), default=m.end())
+                joined += _phone_within(text, m.start(), end)
+    number = KINDS.index("number")
+    found += [(s, number, e, digits) for s, e, digits in joined if not any(a <= s and e <= b for a, _, b, _ in found)]
     return sorted(found)
 
 
@@ -200,9 +241,10 @@ def find_personal_data(
     Returns the columns of `docs` but the text, and `personal_data`: spans (start, end, kind)
     in code points, by start and then by KINDS. E-mail and IP addresses, card numbers (14 to
     19 digits that pass the Luhn check) and international phone numbers are found by their
-    form. A `term` stands near the same entity in at least `min_texts` different texts and
-    discloses at least `disclosure` of its information content; it is marked wherever it
-    occurs outside of other spans.
+    form; a `number` is a card or phone number written next to other numbers. A
+    `term` stands near the same entity in at least `min_texts` different texts and discloses
+    at least `disclosure` of its information content; it is marked wherever it occurs outside
+    of other spans.
 
     A NULL or empty text has no spans. Each row is a text, also with a NULL or repeated id,
     but equal texts are one text for `min_texts`. A column named `personal_data` is

@@ -4,7 +4,7 @@ are made up for the test."""
 import random
 import re
 
-from streamledger.llm.personal_data import IP, emails, find_personal_data, known_forms, remove_personal_data
+from streamledger.llm.personal_data import IP, KINDS, emails, find_personal_data, known_forms, remove_personal_data
 
 
 def luhn(digits):
@@ -30,7 +30,14 @@ def test_known_forms(spark):
     rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_texts=10_000).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        assert [tuple(s) for s in row.personal_data] == base_spans(texts[row.doc_id] or ""), repr(texts[row.doc_id])
+        assert [tuple(s) for s in row.personal_data if s.kind != "number"] == base_spans(texts[row.doc_id] or ""), repr(texts[row.doc_id])
+
+
+def test_numbers_next_to_other_numbers():
+    """All numbers are made up for the test."""
+    text = "7536784127813050 4845168114407329, +1 (843) 555-7672 170.106.47.218, 4111 1111 1111 1111 2025, 1234567812345678 1234"
+    found = [(KINDS[k], text[s:e]) for s, k, e, _ in known_forms(text)]
+    assert found == [("number", "7536784127813050"), ("number", "4845168114407329"), ("number", "+1 (843) 555-7672"), ("ip", "170.106.47.218"), ("number", "4111 1111 1111 1111")]
 
 
 def test_terms_that_disclose_an_entity(spark):
