@@ -4,6 +4,8 @@ Removing an address is not enough if a name beside it always comes with that add
 much a term discloses about an entity follows from the corpus: their pointwise mutual
 information over the entity's own information content, log(1 / p(entity)). At 1 the term
 never occurs without the entity, at 0 it says nothing. Terms above a threshold go as well.
+Most addresses and numbers occur once, so the same is asked of the groups they belong to:
+all entities of a kind, of a mail domain and of a network.
 
 Three passes read the texts. The first finds entities and the terms near them; the second
 counts in how many texts the terms of recurring pairs occur; the third finds the terms that
@@ -16,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -139,8 +142,18 @@ def _terms(texts: pa.Array) -> Iterator[tuple[Texts, np.ndarray]]:
         yield folded, folded.hashes().view(np.int64)
 
 
+def _with_groups(kind: int, value: str) -> list[int]:
+    """An entity and the groups it belongs to. No value looks like the name of a group."""
+    names = [value, f"kind {KINDS[kind]}"]
+    if KINDS[kind] == "email":
+        names.append("domain " + value.rpartition("@")[2])
+    elif KINDS[kind] == "ip":
+        names.append("network " + value.rpartition(".")[0])
+    return [_number(name) for name in names]
+
+
 def _near(text: str, found: list[tuple[int, int, int, str]]) -> list[dict[str, int]]:
-    """Each pair of an entity of the text and a term near it, once."""
+    """Each pair of an entity or group of the text and a term near it, once."""
     at = np.array([[len(text[:s].encode()), len(text[:e].encode())] for s, _, e, _ in found])
     part, hashes = next(_terms(pa.array([text])))
     free = np.ones(len(hashes), bool)
@@ -148,9 +161,10 @@ def _near(text: str, found: list[tuple[int, int, int, str]]) -> list[dict[str, i
     for a, b in zip(first, last, strict=True):
         free[a:b] = False
     pairs = set()
-    for (_, _, _, value), a, b in zip(found, first, last, strict=True):
+    for (_, kind, _, value), a, b in zip(found, first, last, strict=True):
+        entities = _with_groups(kind, value)
         for lo, hi in ((max(0, a - NEAR_WORDS), a), (b, b + NEAR_WORDS)):
-            pairs.update((_number(value), t) for t in hashes[lo:hi][free[lo:hi]].tolist())
+            pairs.update(product(entities, hashes[lo:hi][free[lo:hi]].tolist()))
     return [{"entity": e, "term": t} for e, t in pairs]
 
 
@@ -218,7 +232,7 @@ def _places(flags: np.ndarray) -> Callable:
 
 
 def _disclosing(found: DataFrame, texts: DataFrame, min_texts: int, disclosure: float) -> DataFrame:
-    """The terms that disclose an entity, one row for each."""
+    """The terms that disclose an entity or a group of them, one row for each."""
     total = found.count()
     pairs = found.select("_row_text", F.explode("_near").alias("pair")).select("_row_text", "pair.*")
     often = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"), F.count_distinct("_row_text").alias("different"))
@@ -242,9 +256,9 @@ def find_personal_data(
     in code points, by start and then by KINDS. E-mail and IP addresses, card numbers (14 to
     19 digits that pass the Luhn check) and international phone numbers are found by their
     form; a `number` is a card or phone number written next to other numbers. A
-    `term` stands near the same entity in at least `min_texts` different texts and discloses
-    at least `disclosure` of its information content; it is marked wherever it occurs outside
-    of other spans.
+    `term` stands near the same entity, or entities of one group, in at least `min_texts`
+    different texts and discloses at least `disclosure` of its information content; it is
+    marked wherever it occurs outside of other spans.
 
     A NULL or empty text has no spans. Each row is a text, also with a NULL or repeated id,
     but equal texts are one text for `min_texts`. A column named `personal_data` is

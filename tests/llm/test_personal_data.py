@@ -56,6 +56,18 @@ def test_terms_that_disclose_an_entity(spark):
     assert cleaned[310] == "Ask <term>, please" and "<email>" in cleaned[0] and cleaned[20] == texts[20]
 
 
+def test_terms_that_disclose_a_group(spark):
+    """Names beside addresses that each occur once, of one domain or network. All are made up for the test."""
+    r = random.Random(4)
+    filler = lambda: " ".join(r.choices("the of and river stone cloud paper light".split(), k=12))
+    texts = [f"{filler()} Quillon the box{i}@mail.example {filler()}" for i in range(5)]
+    texts += [f"{filler()} Varnholt the 10.0.7.{i} {filler()}" for i in range(5)] + [filler() for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {x.doc_id: {texts[x.doc_id][s.start : s.end] for s in x.personal_data if s.kind == "term"} for x in find_personal_data(docs).collect()}
+    assert all(terms[i] == {"Quillon"} and terms[i + 5] == {"Varnholt"} for i in range(5))
+    assert not any(terms[i] for i in range(10, 310))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a@b.example", 1), (None, "a@b.example", 1), (2, None, 1)], "doc_id long, text string, _text int")
     cleaned = remove_personal_data(docs)
