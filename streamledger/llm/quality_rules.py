@@ -9,7 +9,9 @@ chance, so the distance has a say only from a minimum length on.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,8 @@ for _name, _bytes in {
 }.items():
     _CLASS[list(_bytes)] = CLASSES.index(_name)
 _CLASS[0xC3:0xD0] = CLASSES.index("lower")  # letters of European languages beyond ASCII
+#: Code points from here on are looked up one by one; letters end before the last.
+OTHER_SCRIPTS, LAST_LETTER = 0x400, 0x33480
 _STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -57,6 +61,26 @@ _NO_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter, a mark on one, or a digit."""
+    return np.array([unicodedata.category(chr(c))[0] in "LM" or unicodedata.category(chr(c)) == "Nd" for c in range(LAST_LETTER)] + [False])
+
+
+def _other_letters(data: np.ndarray) -> np.ndarray:
+    """Where letters of scripts other than Latin and Greek start in UTF-8 text."""
+    at = np.flatnonzero(data >= 0xD0)
+    if not len(at):
+        return at
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        code[more] = code[more] << 6 | data[at[more] + i] & 0x3F
+    return at[_letters()[np.minimum(code, LAST_LETTER)]]
+
+
 def _repeated_words(part: Texts, k: int = 3) -> np.ndarray:
     """Words of each text inside k-word sequences that occur in it twice or more."""
     rows = part.row_of_word()
@@ -77,17 +101,21 @@ def _duplicate_lines(text: bytes) -> int:
 
 
 def _measures(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The numbers of BASE and both histograms, as shares, of each text."""
+    """The numbers of BASE, both histograms, as shares, and `foreign`, whether most characters
+    are letters of scripts other than Latin and Greek, of each text."""
     vocabulary = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
     hashes = np.concatenate([x.hashes() for x in slices(pa.array([" ".join(vocabulary)]))])
     order = np.argsort(hashes)
-    columns: dict[str, list] = {k: [] for k in [*BASE, "characters", "words"]}
+    columns: dict[str, list] = {k: [] for k in [*BASE, "characters", "words", "foreign"]}
     columns["n_dup_lines"].append(np.array([_duplicate_lines(x.as_py()) for x in as_bytes(texts)], np.int64))
     for part in slices(texts):
         n = part.rows
         row = np.repeat(np.arange(n), np.diff(part.offsets))
         starts = _STARTS_CHARACTER[part.data]
-        kinds = np.bincount((row * len(CLASSES) + _CLASS[part.data])[starts], minlength=n * len(CLASSES)).reshape(n, -1)
+        classes, other = _CLASS[part.data], _other_letters(part.data)
+        classes[other] = CLASSES.index("lower")
+        kinds = np.bincount((row * len(CLASSES) + classes)[starts], minlength=n * len(CLASSES)).reshape(n, -1)
+        columns["foreign"].append(2 * np.bincount(row[other], minlength=n) > kinds.sum(1))
         letters = Texts(_LOWER[part.data], part.offsets, 0, _NO_LETTER)
         own = letters.hashes()
         place = np.minimum(np.searchsorted(hashes[order], own), len(hashes) - 1)
@@ -109,7 +137,7 @@ def _measure(lang_col: str | None):
         for batch in batches:
             if batch.num_rows:
                 found = _measures(batch.column("_text"))
-                good = np.flatnonzero(~_base_failed(found) & np.isin(_languages(batch, lang_col), list(COMMON_WORDS)))
+                good = np.flatnonzero(~_base_failed(found) & (_languages(batch, lang_col) != ""))
                 shares = [pa.array(list(found[k][good].astype(np.float32)), pa.list_(pa.float32())) for k in ("characters", "words")]
                 yield pa.RecordBatch.from_arrays([pa.array(_languages(batch, lang_col)[good].tolist(), pa.string()), *shares], ["language", "characters", "words"])
 
@@ -141,11 +169,13 @@ def _judge(batch: pa.RecordBatch, references: References, lang_col: str | None)
     """The columns that `rate_quality` adds."""
     found = _measures(batch.column("_text"))
     language = _languages(batch, lang_col)
+    # a text of unknown language is compared with all references, unless in a script of its own
+    unknown = (language == "") & ~found["foreign"]
+    compared = np.isin(language, list(references)) | (unknown & bool(references))
     for k in ("characters", "words"):
-        least = np.full(batch.num_rows, float(bool(references)))
+        least = compared.astype(float)
         for code, histograms in references.items():
-            # a text of unknown language is compared with all of them
-            rows = np.flatnonzero((language == code) | ~np.isin(language, list(references)))
+            rows = np.flatnonzero((language == code) | unknown)
             least[rows] = np.minimum(least[rows], distance(found[k][rows], histograms[k == "words"]))
         found[k] = least
     failed = _base_failed(found)
@@ -155,7 +185,7 @@ def _judge(batch: pa.RecordBatch, references: References, lang_col: str | None)
 
 
 def _references(rows: DataFrame, lang_col: str | None) -> References:
-    """The typical histograms of each language: one row for each key of COMMON_WORDS at most."""
+    """The typical histograms of each language: one row for each that occurs."""
     good = rows.select("_others", "_text").mapInArrow(_measure(lang_col), "language string, characters array<float>, words array<float>")
     sizes = {"characters": len(CLASSES), "words": len({w for words in COMMON_WORDS.values() for w in words.split()}) + 1}
     # medians for the characters, as noise is a class of its own there; few texts use a given word
@@ -173,8 +203,9 @@ def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     `character_distance`, `word_distance`, `base_failed` and `kept`. A text fails the base
     rules with fewer than MIN_WORDS words or more than half of them repeated.
 
-    References exist for the languages of COMMON_WORDS that occur. A text in another or no
-    language (NULL) is held against the nearest one. A NULL or empty text has no words and
+    References exist for every language with a text that passes the base rules. A text of
+    unknown language (NULL) is held against the nearest one; mostly in letters other than
+    Latin and Greek, it is judged by the base rules alone. A NULL or empty text has no words and
     fails. Rows are judged one by one, so NULL and repeated ids and equal rows stay; columns
     of `docs` with new names are replaced; an empty table gives an empty result.
     """

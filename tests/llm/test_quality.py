@@ -53,6 +53,19 @@ def test_verdicts(spark):
     assert sorted(keep_good_texts(docs).collect()) == sorted(docs.where("good").collect())
 
 
+def test_other_scripts(spark):
+    """Prose-like texts made up for the test, beside an English corpus."""
+    r = random.Random(5)
+    scripts = {"ru": "абвгдеиноркст", "ar": "ابتدرسلمنهوي", "hi": "कखगतनपमरलसािी", "zh": "的一是不了人我在有他这中"}
+    prose = lambda letters: ". ".join(" ".join("".join(r.choices(letters, k=r.randint(2, 9))) for _ in range(12)) for _ in range(12))
+    rows = [(i, made_up_prose(r, 150), "en", True) for i in range(30)]
+    for lang, letters in scripts.items():
+        rows += [(len(rows) + i, prose(letters), lang, True) for i in range(9)] + [(len(rows) + 9, prose(letters), None, True)]
+        rows.append((len(rows), re.sub(" ", " ### ", prose(letters)), lang, False))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    assert [x.doc_id for x in rate_quality(docs).collect() if x.kept != x.good] == []
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     docs = spark.createDataFrame(made_up_corpus(random.Random(3)), "doc_id long, text string, lang string, good boolean")
     drawn = resample(docs, docs.where("good and doc_id < 60").select("doc_id"), 150 / 170).collect()
