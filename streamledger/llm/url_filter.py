@@ -2,7 +2,8 @@
 
 The trees see only the form of a URL: its length, depth, share of digits, entropy, number
 of parameters, and how common the host's suffix is and how often rules block it. They learn
-from the URLs that the rules decide.
+from the URLs that the rules decide, and from those that the rules leave alone though they
+know the suffix: such a URL counts as not blocked.
 """
 
 from __future__ import annotations
@@ -74,8 +75,9 @@ def judge_urls(
 
     The longest rule that fits decides; it fits its host and all subdomains if the path
     starts as the rule's does. The trees judge the other URLs and give every URL its score.
-    They are trained on at most about `max_training_rows` of the URLs with a rule, chosen by
-    a hash of the URL; suffixes are counted over all rows.
+    They are trained on at most about `max_training_rows` of the URLs with a rule, and as
+    many of those without one whose suffix has URLs with a rule, both chosen by a hash of the
+    URL; suffixes are counted over all rows.
 
     A NULL URL, or one without `://`, has an empty host and path and is judged by the trees.
     If the rules don't both allow and block some URL, there is nothing to learn: every other
@@ -98,10 +100,13 @@ def judge_urls(
         same = "block" if totals.blocked else "allow"
         return rows.select("row.*", "host", "path", "rule", F.coalesce("ruled", F.lit(same)).alias("verdict"), F.lit(float(same == "block")).alias("block_score"))
 
-    # a suffix with few known URLs leans to the share blocked overall
-    average = totals.blocked / totals.known
+    # of a suffix that no rule knows, nothing is known: it gets the share blocked overall
+    seen = F.col("known") > 0
+    judged = suffixes.where(seen).agg(F.sum("urls").alias("urls")).first().urls
+    average = totals.blocked / judged
     suffixes = suffixes.select(
-        "suffix", (F.col("urls") / totals.urls).alias("suffix_share"), ((F.col("blocked") + 10 * average) / (F.col("known") + 10)).alias("suffix_blocked")
+        "suffix", (F.col("urls") / totals.urls).alias("suffix_share"), seen.alias("suffix_seen"),
+        F.when(seen, (F.col("blocked") + 10 * average) / (F.col("urls") + 10)).otherwise(average).alias("suffix_blocked"),
     )
     url = F.col("url")
     featured = rows.join(suffixes, "suffix").withColumns({
@@ -110,9 +115,10 @@ def judge_urls(
         "parameters": F.when(url.contains("?"), 1 + _count(F.regexp_extract(url, r"\?([^#]*)", 1), "&")).otherwise(0), "secure": url.startswith("https").cast("int"),
     })
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(featured)
-    share = min(1.0, max_training_rows / totals.known)
-    chosen = F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20))
-    training = written(vectors.where(F.col("ruled").isNotNull() & chosen).select("features", blocked.cast("double").alias("label")), "url_training")
+    part = lambda n: int(min(1.0, max_training_rows / max(n, 1)) * (1 << 20))
+    chosen = F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < F.when(F.col("ruled").isNotNull(), part(totals.known)).otherwise(part(judged - totals.known))
+    label = F.coalesce(blocked, F.lit(0)).cast("double").alias("label")
+    training = written(vectors.where(F.col("suffix_seen") & chosen).select("features", label), "url_training")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(training)
     judged = model.transform(vectors)
     trees_say = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")

@@ -51,6 +51,14 @@ def test_trees_on_held_out_urls(spark):
     assert right / len(rows) > 0.8
 
 
+def test_urls_that_rules_leave_alone(spark):
+    """Most pages of a suffix have no rule; the few that are blocked don't condemn them."""
+    r = random.Random(3)
+    urls = [f"http://{r.choice('abc')}.example.{end}/{lang}/{r.randint(1000, 9999)}" for end in ("net", "com") for lang in ["en"] * 6 + ["es", "fr"] for _ in range(50)]
+    rows = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).where("rule is null").collect()
+    assert len(rows) == 300 and sum(x.verdict == "block" for x in rows) < 30
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([("http://a.org/",), (None,), ("http://a.com/",)], "url string")
     assert [x.verdict for x in judge_urls(docs).collect()] == ["allow"] * 3
