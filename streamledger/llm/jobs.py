@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamledger.llm import bpe, fingerprints, importance, ngram_join, packing, personal_data, quality_rules, secret_scan, substring_dedup, url_filter
+from streamledger.llm import bpe, exact_dedup, fingerprints, importance, ngram_join, packing, personal_data, quality_rules, secret_scan, substring_dedup, url_filter
 from streamledger.sources.tables import read_table
 
 
@@ -93,3 +93,10 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to allow or block the URL of each page."""
     return url_filter.judge_urls(read_table(spark, tables, "pages").select("page_id", "url")).drop("url")
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents have the same text, and the one of each group that stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    marked = exact_dedup.mark_copies(read_table(spark, tables, "documents").select("doc_id", "text", digest))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
