@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from streamledger.sources.audit_files import read_audit_documents, read_audit_fi
 from streamledger.sources.lake import count_lake
 from streamledger.sources.tables import read_table, table_path
 
+#: Gives the stored rows and the state of a lake.
+LakeCount = Callable[[SparkSession, str], tuple[int, str]]
 AUDIT_WRITES_SCHEMA = "snapshot_id long, producer_id long, run_id long, path string, written_at timestamp, body string"
 REPORT_COLUMNS = ("confirmed", "stored", "diff", "status", "audit_state", "lake_state", "audit_time", "checked_at")
 
@@ -25,16 +29,17 @@ def health_report_frame(
     snapshots: DataFrame,
     lake_path: str,
     audit_batch_size: int = AUDIT_BATCH_SIZE,
+    count: LakeCount = count_lake,
 ) -> DataFrame:
     """The monitor's one-row report from the audit writes and the lake folder.
 
     confirmed sums the current audit files (damaged ones count 0); stored counts every
     committed lake row. A missing or unreadable lake is a state with stored 0, not an error.
-    The lake is counted when the report is built, so its state is known then.
+    The lake is counted by `count` when the report is built, so its state is known then.
     """
     cur = audit_current_state(snapshots)
     latest = F.struct("written_at", "snapshot_id", "audit_time")
-    return _report(spark, cur, latest, lake_path, audit_batch_size)
+    return _report(spark, cur, latest, lake_path, audit_batch_size, count)
 
 
 def file_health_report(
@@ -42,6 +47,7 @@ def file_health_report(
     audit_paths: list[str],
     lake_path: str,
     audit_batch_size: int = AUDIT_BATCH_SIZE,
+    count: LakeCount = count_lake,
 ) -> DataFrame:
     """The same report over audit files overwritten in place (one per producer).
 
@@ -53,7 +59,7 @@ def file_health_report(
     )
     present = cur.where(~F.col("_missing"))
     latest = F.struct("last_update", "audit_time")
-    return _report(spark, present, latest, lake_path, audit_batch_size)
+    return _report(spark, present, latest, lake_path, audit_batch_size, count)
 
 
 def documents_health_report(
@@ -61,21 +67,22 @@ def documents_health_report(
     audit_root: str,
     lake_path: str,
     audit_batch_size: int = AUDIT_BATCH_SIZE,
+    count: LakeCount = count_lake,
 ) -> DataFrame:
     """The same report over the audit documents that `write_audit_documents` keeps under
     `audit_root`; NOT_STARTED before the first complete version."""
     cur = with_audit_fields(read_audit_documents(spark, audit_root).select("producer_id", F.col("value").alias("body")))
-    return _report(spark, cur, F.struct("last_update", "audit_time"), lake_path, audit_batch_size)
+    return _report(spark, cur, F.struct("last_update", "audit_time"), lake_path, audit_batch_size, count)
 
 
-def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_batch_size: int) -> DataFrame:
+def _report(spark: SparkSession, cur: DataFrame, latest, lake_path: str, audit_batch_size: int, count: LakeCount) -> DataFrame:
     summary = cur.agg(
         F.count(F.lit(1)).alias("_paths"),
         F.coalesce(F.sum("confirmed"), F.lit(0)).cast("long").alias("confirmed"),
         F.count_if(F.col("audit_state") != OK).alias("_bad"),
         F.max(F.when(F.col("audit_state") == OK, latest)).alias("_latest"),
     )
-    stored_rows, lake_state = count_lake(spark, lake_path)
+    stored_rows, lake_state = count(spark, lake_path)
     stored = F.lit(stored_rows)
     audit_state = (
         F.when(F.col("_paths") == 0, F.lit(NOT_STARTED)).when(F.col("_bad") > 0, F.lit(READ_ERROR)).otherwise(F.lit(OK))

@@ -58,6 +58,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it, unless it exists."""
+    fs, p = _jvm_fs(spark, path)
+    if not fs.exists(p):
+        fs.create(p, False).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all in it. Only for folders that the calling job made itself."""
+    fs, p = _jvm_fs(spark, path)
+    fs.delete(p, True)
+
+
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """Entries of a folder that are not hidden bookkeeping files (`_` or `.` prefix)."""
     return [n for n in list_names(spark, path) if not n.startswith(("_", "."))]

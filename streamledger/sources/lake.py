@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,14 @@ MISSING = "MISSING"
 UNREADABLE = "UNREADABLE"
 
 
+def current_lake(spark: SparkSession, path: str) -> str:
+    """Where the rows of a lake lie now: in its folder, or where its last complete recovery
+    put them (see `streaming.recovery`)."""
+    root = path.rstrip("/") + "_recovered"
+    done = [n for n in sorted(fs.visible_names(spark, root)) if "_SUCCESS" in fs.list_names(spark, f"{root}/{n}")]
+    return f"{root}/{done[-1]}/lake" if done else path
+
+
 def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA) -> tuple[DataFrame, str]:
     """Read the lake with a fixed schema and say whether it could be read.
 
@@ -44,12 +52,13 @@ def read_lake(spark: SparkSession, path: str, schema: StructType = LAKE_SCHEMA)
     gives an empty table and UNREADABLE. An empty folder is AVAILABLE with no rows.
     """
     empty = spark.createDataFrame([], schema)
+    path = current_lake(spark, path)
     if not fs.exists(spark, path):
         return empty, MISSING
     try:
-        done = compactions(spark, path)
+        done = compactions(spark, path)  # listed once: what ends later is no part of this read
         if done:
-            parts = [[f"{folder}/rows" for folder in done], uncompacted_files(spark, path)]
+            parts = [[f"{folder}/rows" for folder in done], uncompacted_files(spark, path, done)]
         else:
             parts = [[folder] for folder in _folders(spark, path)]
         df = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(*p) for p in parts if p])
@@ -94,12 +103,34 @@ def compactions(spark: SparkSession, path: str) -> list[str]:
     return [f"{root}/{n}" for n in sorted(fs.list_names(spark, root)) if "_SUCCESS" in fs.list_names(spark, f"{root}/{n}/files")]
 
 
-def uncompacted_files(spark: SparkSession, path: str) -> list[str]:
-    """Committed lake files that no finished compaction replaces."""
-    done = compactions(spark, path)
-    replaced = {r.file for r in spark.read.parquet(*[f"{d}/files" for d in done]).toLocalIterator()} if done else set()
-    files = [unquote(f) for folder in _folders(spark, path) for f in spark.read.schema(LAKE_SCHEMA).parquet(folder).inputFiles()]
-    return [f for f in files if f not in replaced]
+def committed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The committed data files of a folder: `file` (its path), `name`, `length` and `modified`.
+
+    The files are listed by tasks and not opened."""
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.col("path").alias("file"), F.element_at(F.split("path", "/"), -1).alias("name"), "length", F.col("modificationTime").alias("modified")
+    )
+    return files.where("name not like '\\_%' and name not like '.%'")
+
+
+def live_files(spark: SparkSession, path: str, done: Sequence[str]) -> DataFrame:
+    """The `committed_files` of a lake that none of the compactions `done` replaces.
+
+    File names are unique in a lake, so the names tell them apart."""
+    files = reduce(DataFrame.unionByName, [committed_files(spark, folder) for folder in _folders(spark, path)])
+    if not done:
+        return files
+    replaced = spark.read.parquet(*[f"{d}/files" for d in done]).select(F.element_at(F.split("file", "/"), -1).alias("name"))
+    return files.join(replaced, "name", "left_anti").select(files.columns)
+
+
+def uncompacted_files(spark: SparkSession, path: str, done: Sequence[str] | None = None) -> list[str]:
+    """Committed lake files that no finished compaction replaces, of those in `done` if given.
+
+    A reader that has listed the compactions must pass them on. One that ends after that list
+    was made would otherwise hide its old files while its new ones are not read. Names of
+    replaced files don't come to the driver."""
+    return [r.file for r in live_files(spark, path, compactions(spark, path) if done is None else done).select("file").toLocalIterator()]
 
 
 def compact_lake(spark: SparkSession, path: str, target_bytes: int = 256 * 1024 * 1024) -> int:
@@ -112,6 +143,7 @@ def compact_lake(spark: SparkSession, path: str, target_bytes: int = 256 * 1024
     as before and taken by the next compaction. Replaced files stay until their owner removes
     them. Run one compaction of a lake at a time.
     """
+    path = current_lake(spark, path)
     files = uncompacted_files(spark, path)
     if len(files) < 2:
         return 0
@@ -126,6 +158,7 @@ def compact_lake(spark: SparkSession, path: str, target_bytes: int = 256 * 1024
 
 def append_lake(rows: DataFrame, path: str) -> None:
     """Append a batch of enriched tickets to the lake (one Spark job, atomic commit)."""
+    path = current_lake(rows.sparkSession, path)
     streamed = "_spark_metadata" in fs.list_names(rows.sparkSession, path)
     rows.write.mode("append").parquet(batch_rows_path(path) if streamed else path)
 
@@ -146,12 +179,36 @@ def checkpoint_committed(spark: SparkSession, checkpoint: str) -> bool:
     return bool(fs.visible_names(spark, f"{checkpoint}/commits"))
 
 
+OWNER = "_ingestion"
+
+
+def owners(spark: SparkSession, folder: str) -> list[str]:
+    """The identities written into a lake or a checkpoint."""
+    return fs.visible_names(spark, f"{folder}/{OWNER}")
+
+
+def _last_batch(spark: SparkSession, log: str) -> int:
+    """The highest batch in a streaming log; -1 for an empty one."""
+    return max((int(n.split(".")[0]) for n in fs.visible_names(spark, log) if n.split(".")[0].isdigit()), default=-1)
+
+
+def _same_history(spark: SparkSession, lake: str, checkpoint: str) -> bool:
+    """Whether a lake's sink log ends where a checkpoint's batches do. The sink writes a batch
+    after the checkpoint has planned it and before it is complete there."""
+    stored = _last_batch(spark, f"{lake}/_spark_metadata")
+    return _last_batch(spark, f"{checkpoint}/commits") <= stored <= _last_batch(spark, f"{checkpoint}/offsets")
+
+
 def guard_new_checkpoint(spark: SparkSession, lake: str, checkpoint: str) -> None:
-    """Refuse a checkpoint and a lake that do not belong together.
+    """Refuse a checkpoint and a lake that do not belong together; tie new ones to each other.
 
-    The file sink skips batch ids its log already committed, so a new checkpoint over an
-    old lake would silently drop the first batches; and a checkpoint that completed
+    The file sink skips batch ids its log already committed, so the checkpoint of another lake,
+    or a new one over an old lake, would silently drop records; and a checkpoint that completed
     batches would not write them again into a lake that lost its sink log.
+
+    At the first start both get the same identity, an empty file in `_ingestion`. From then on
+    both must hold it. A lake and a checkpoint from before there were identities are tied
+    together at their next start, if their logs end with the same batch.
     """
     if not checkpoint_started(spark, checkpoint) and has_committed_data(spark, lake):
         raise RuntimeError(
@@ -163,3 +220,15 @@ def guard_new_checkpoint(spark: SparkSession, lake: str, checkpoint: str) -> Non
             f"checkpoint {checkpoint} has completed batches but lake {lake} has no sink log: "
             "those batches would not be written again; use a new checkpoint and an empty lake"
         )
+    of_lake, of_checkpoint = owners(spark, lake), owners(spark, checkpoint)
+    # a first start that broke off has marked the checkpoint alone, and nothing is stored yet
+    broken_off = not of_lake and not has_committed_data(spark, lake)
+    if of_lake == of_checkpoint and len(of_lake) == 1:
+        return
+    if of_lake or len(of_checkpoint) > 1 or (of_checkpoint and not broken_off):
+        raise RuntimeError(f"checkpoint {checkpoint} belongs to another lake than {lake}: resume with the lake's own checkpoint")
+    if not _same_history(spark, lake, checkpoint):
+        raise RuntimeError(f"the batches of checkpoint {checkpoint} are not those stored in lake {lake}: resume with the lake's own checkpoint")
+    identity = of_checkpoint[0] if of_checkpoint else uuid.uuid4().hex
+    fs.touch(spark, f"{checkpoint}/{OWNER}/{identity}")
+    fs.touch(spark, f"{lake}/{OWNER}/{identity}")

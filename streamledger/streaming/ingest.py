@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamledger.functions.tickets import TOPIC
 from streamledger.operators.enrich import ticket_etl
 from streamledger.sources import fs
-from streamledger.sources.lake import guard_new_checkpoint, read_lake
+from streamledger.sources.lake import current_lake, guard_new_checkpoint, read_lake
 from streamledger.sources.tables import stream_table
 from streamledger.streaming.runner import DRAIN, await_drained, with_trigger
 
@@ -33,9 +33,11 @@ def start_ingest(
 
     The file sink commits each micro-batch to the lake's `_spark_metadata` log and the
     checkpoint records the source offsets, so a stop and restart with the same checkpoint
-    neither loses nor repeats a record. A new checkpoint over a lake with data is refused.
+    neither loses nor repeats a record. A new checkpoint over a lake with data is refused, and
+    so is the checkpoint of another lake. After a recovery of the lake its new checkpoint goes on.
     The default trigger runs micro-batches back to back.
     """
+    lake = current_lake(messages.sparkSession, lake)
     guard_new_checkpoint(messages.sparkSession, lake, checkpoint)
     w = (
         ticket_etl(messages, topic)

@@ -3,7 +3,8 @@
 An idle stream runs no micro-batches, so a monitor driven by the lake would fall silent
 exactly when ingestion stalls. The monitor takes its clock from a `rate` source instead:
 every trigger interval it recomputes the health report from the tables as they are and
-appends it, one folder per tick, so a replayed tick never adds a second report.
+appends it, one folder per tick, so a replayed tick never adds a second report. The rows of
+each lake file are counted once and kept in `_lake_counts` beside the reports.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from streamledger.plans.health import (
 )
 from streamledger.sources import fs
 from streamledger.sources.tables import table_path
-from streamledger.streaming.runner import pack_folders, read_complete, wait_for_folders, write_once
+from streamledger.streaming.lake_counts import LakeCounter
+from streamledger.streaming.runner import Packer, read_complete, wait_for_folders
 
 MONITOR_INTERVAL = "5 seconds"
 
@@ -40,9 +42,10 @@ def start_report_ticks(
     `out/tick=N`; a replayed tick that already wrote its report adds no second row."""
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
+    packer = Packer(out, "tick=")
+
     def tick(_: DataFrame, batch_id: int) -> None:
-        write_once(report(), f"{out}/tick={batch_id}")
-        pack_folders(spark, out, "tick=", batch_id)
+        packer.write(report(), batch_id)
 
     return (
         clock.writeStream.foreachBatch(tick)
@@ -62,8 +65,9 @@ def start_monitor(
     audit_batch_size: int = AUDIT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Health reports over a table of audit writes (`audit_source()` re-read each tick)."""
+    count = LakeCounter(f"{out}/_lake_counts")
     return start_report_ticks(
-        spark, lambda: health_report_frame(spark, audit_source(), lake_path, audit_batch_size), out, checkpoint, interval
+        spark, lambda: health_report_frame(spark, audit_source(), lake_path, audit_batch_size, count), out, checkpoint, interval
     )
 
 
@@ -77,8 +81,9 @@ def start_file_monitor(
     audit_batch_size: int = AUDIT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Health reports over audit files that producers overwrite in place."""
+    count = LakeCounter(f"{out}/_lake_counts")
     return start_report_ticks(
-        spark, lambda: file_health_report(spark, audit_paths, lake_path, audit_batch_size), out, checkpoint, interval
+        spark, lambda: file_health_report(spark, audit_paths, lake_path, audit_batch_size, count), out, checkpoint, interval
     )
 
 
@@ -92,8 +97,9 @@ def start_documents_monitor(
     audit_batch_size: int = AUDIT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Health reports over the audit documents that the publisher writes under `audit_root`."""
+    count = LakeCounter(f"{out}/_lake_counts")
     return start_report_ticks(
-        spark, lambda: documents_health_report(spark, audit_root, lake_path, audit_batch_size), out, checkpoint, interval
+        spark, lambda: documents_health_report(spark, audit_root, lake_path, audit_batch_size, count), out, checkpoint, interval
     )
 
 

@@ -54,12 +54,8 @@ def versioned_writer(root: str, keys: Sequence[str], pack_every: int = PACK_EVER
 
     A replayed batch id finds its folder complete and adds nothing.
     """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_once(df, batch_folder(root, batch_id))
-        pack_folders(df.sparkSession, root, "batch_id=", batch_id, pack_every, lambda rows: newest_per_key(rows, keys))
-
-    return write
+    packer = Packer(root, "batch_id=", pack_every, lambda rows: newest_per_key(rows, keys))
+    return lambda df, batch_id: packer.write(df, batch_id)
 
 
 def newest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,40 +65,84 @@ def newest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest.select(*keys, "_r.*")
 
 
-def pack_folders(
-    spark: SparkSession,
-    root: str,
-    prefix: str,
-    last: int,
-    every: int = PACK_EVERY,
-    reduce_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """After every `every` folders, write all that `read_complete` returns up to folder `last`
-    into one, so that readers open that pack and the few folders behind it, however long the
-    stream has run."""
-    if (last + 1) % every == 0:
-        write_once(reduce_rows(read_complete(spark, root, prefix)), f"{root.rstrip('/')}/_packed/{last}")
-
+class Packer:
+    """Writes numbered folders and merges them, so that readers open few, however long a
+    stream has run.
 
-def newest_pack(spark: SparkSession, root: str) -> int | None:
-    """The number of the last folder in the newest complete pack; None before the first."""
-    packs = f"{root.rstrip('/')}/_packed"
-    return next((n for n in sorted(map(int, fs.list_names(spark, packs)), reverse=True) if is_complete(spark, f"{packs}/{n}")), None)
+    After every `every` folders these become one pack, after as many packs these become one of
+    the next level, and so on: a row is stored once for each level, whose number grows with the
+    logarithm of the number of folders. With `reduce_rows`, a pack holds what that function
+    leaves of all rows so far.
 
+    Merged folders are removed when the next merge is complete, which leaves readers of the old
+    ones time to end. Only folders that this object wrote are removed; those of earlier runs
+    stay and are no longer read.
+    """
 
-def read_complete(spark: SparkSession, root: str, prefix: str) -> DataFrame | None:
+    def __init__(self, root: str, prefix: str, every: int = PACK_EVERY, reduce_rows: Callable[[DataFrame], DataFrame] | None = None):
+        self.root, self.prefix, self.every, self.reduce_rows = root.rstrip("/"), prefix, every, reduce_rows
+        self.made: dict[str, tuple[int, int]] = {}  # own folders and the numbers they cover
+        self.merged: list[str] = []
+
+    def write(self, df: DataFrame, number: int) -> None:
+        """Write folder `number` unless it is complete, and merge what is due."""
+        self._write(df, f"{self.root}/{self.prefix}{number}", (number, number))
+        merged = []
+        for first, last in self._due(number):
+            rows = read_complete(df.sparkSession, self.root, self.prefix, first, last)
+            if rows is not None:
+                self._write(self.reduce_rows(rows) if self.reduce_rows else rows, f"{self.root}/_packed/{first}-{last}", (first, last))
+                merged += [f for f, (a, b) in self.made.items() if first <= a and b <= last and (a, b) != (first, last)]
+        if merged:
+            for folder in self.merged:
+                fs.remove_folder(df.sparkSession, folder)
+                del self.made[folder]
+            self.merged = [f for f in dict.fromkeys(merged) if f in self.made]
+
+    def _write(self, df: DataFrame, folder: str, numbers: tuple[int, int]) -> None:
+        if write_once(df, folder):
+            self.made[folder] = numbers
+
+    def _due(self, number: int) -> list[tuple[int, int]]:
+        found, width = [], self.every
+        while (number + 1) % width == 0:
+            found.append((0 if self.reduce_rows else number + 1 - width, number))
+            width *= self.every
+        return found[:1] if self.reduce_rows else found
+
+
+def complete_packs(spark: SparkSession, root: str, first: int, last: int | None) -> list[tuple[int, int, str]]:
+    """The complete packs between two numbers that no other one contains: first and last number,
+    and folder. A pack named by one number begins at 0."""
+    packs = f"{root}/_packed"
+    ranges = [(*map(int, n.split("-")), n) if "-" in n else (0, int(n), n) for n in fs.list_names(spark, packs)]
+    found: list[tuple[int, int, str]] = []
+    for a, b, name in sorted(ranges, key=lambda r: (r[0] - r[1], r)):
+        inside = any(c <= a and b <= d for c, d, _ in found)
+        if first <= a and (last is None or b <= last) and not inside and is_complete(spark, f"{packs}/{name}"):
+            found.append((a, b, f"{packs}/{name}"))
+    return found
+
+
+def read_complete(spark: SparkSession, root: str, prefix: str, first: int = 0, last: int | None = None) -> DataFrame | None:
     """Read the `<prefix>N` folders under root whose write completed, keeping N as a column;
     None when there is none. A folder caught mid-write is left out, and folders in a pack are
-    read from there."""
-    root, packed = root.rstrip("/"), newest_pack(spark, root)
-    names = [n for n in fs.list_names(spark, root) if n.startswith(prefix)]
-    done = [
-        f"{root}/{n}" for n in names
-        if (packed is None or int(n.removeprefix(prefix)) > packed) and is_complete(spark, f"{root}/{n}")
-    ]
-    parts = [spark.read.option("basePath", root).parquet(*done)] if done else []
-    if packed is not None:
-        parts.append(spark.read.parquet(f"{root}/_packed/{packed}"))
+    read from there. `first` and `last` bound N."""
+    root, column = root.rstrip("/"), prefix.removesuffix("=")
+    names = fs.list_names(spark, root)  # before the packs, so that a merge that ends in between hides nothing
+    parts, covered = [], []
+    for a, b, folder in complete_packs(spark, root, first, last):
+        rows = spark.read.parquet(folder)
+        for c, d in covered:  # packs of another width may overlap
+            if c <= b and a <= d:
+                rows = rows.where(~F.col(column).between(c, d))
+        parts.append(rows)
+        covered.append((a, b))
+    numbers = [int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+    loose = [n for n in sorted(numbers) if n >= first and (last is None or n <= last) and not any(a <= n <= b for a, b in covered)]
+    done = [f"{root}/{prefix}{n}" for n in loose if is_complete(spark, f"{root}/{prefix}{n}")]
+    if done:
+        parts.append(spark.read.option("basePath", root).parquet(*done))
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
