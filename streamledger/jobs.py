@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamledger.plans import audit, delivery, health, ingest, lake, sites, topic, trace
+from streamledger.plans import audit, delivery, health, ingest, lag, lake, sites, topic, trace
 from streamledger.streaming import archive, chain, counters, monitor, publish
 from streamledger.streaming import ingest as stream_ingest
 
@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "team_counts_stream": counters.team_counts_stream,
     "topic_raw_archive": archive.topic_raw_archive,
     "ingest_backlog_by_partition": ingest.ingest_backlog_by_partition,
+    "ingest_lag_history": lag.ingest_lag_history,
     # publishing
     "ticket_publish": publish.ticket_publish,
     "ticket_publish_stream": publish.ticket_publish_stream,
