@@ -4,8 +4,8 @@ Removing an address is not enough if a name beside it always comes with that add
 much a term discloses about an entity follows from the corpus: their pointwise mutual
 information over the entity's own information content, log(1 / p(entity)). At 1 the term
 never occurs without the entity, at 0 it says nothing. Terms above a threshold go as well.
-Most addresses and numbers occur once, so the same is asked of the groups they belong to:
-all entities of a kind, of a mail domain and of a network.
+Most addresses occur once, so the same is asked of the groups they belong to: all addresses
+of a mail domain and of a network.
 
 Three passes read the texts. The first finds entities and the terms near them; the second
 counts in how many texts the terms of recurring pairs occur; the third finds the terms that
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import product
 
@@ -48,6 +49,7 @@ NEAR_WORDS = 8
 MIN_TEXTS = 3
 DISCLOSURE = 0.9
 BITMAP_BITS = 1 << 23
+COUNTED_TERMS = 500_000
 
 _NO_TERM = np.ones(256, bool)
 _NO_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -144,7 +146,7 @@ def _terms(texts: pa.Array) -> Iterator[tuple[Texts, np.ndarray]]:
 
 def _with_groups(kind: int, value: str) -> list[int]:
     """An entity and the groups it belongs to. No value looks like the name of a group."""
-    names = [value, f"kind {KINDS[kind]}"]
+    names = [value]
     if KINDS[kind] == "email":
         names.append("domain " + value.rpartition("@")[2])
     elif KINDS[kind] == "ip":
@@ -154,8 +156,9 @@ def _with_groups(kind: int, value: str) -> list[int]:
 
 def _near(text: str, found: list[tuple[int, int, int, str]]) -> list[dict[str, int]]:
     """Each pair of an entity or group of the text and a term near it, once."""
-    at = np.array([[len(text[:s].encode()), len(text[:e].encode())] for s, _, e, _ in found])
     part, hashes = next(_terms(pa.array([text])))
+    characters = np.append(np.flatnonzero(_STARTS_CHARACTER[part.data]), len(part.data))
+    at = characters[np.array([[s, e] for s, _, e, _ in found])]
     free = np.ones(len(hashes), bool)
     first, last = np.searchsorted(part.ends, at[:, 0], "right"), np.searchsorted(part.starts, at[:, 1], "left")
     for a, b in zip(first, last, strict=True):
@@ -199,16 +202,30 @@ def _set_in(flags: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.flatnonzero(flags[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
 
 
+def _as_counts(total: Counter[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], ["term", "texts"])
+
+
 def _text_counts(flags: np.ndarray) -> Callable:
-    """In how many texts of a slice each wanted term occurs."""
+    """In how many texts of a task each wanted term occurs. Sums are sent on early only if a
+    task has met more than COUNTED_TERMS."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter[int] = Counter()
         for batch in batches:
             for part, terms in _terms(batch.column("_text")):
                 hit = _set_in(flags, terms)
-                pairs = np.unique(np.stack([terms[hit], part.row_of_word()[hit]]), axis=1) if len(hit) else np.zeros((2, 0), np.int64)
-                found, n = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([found, n], ["term", "texts"])
+                if len(hit):
+                    order = np.lexsort((part.row_of_word()[hit], terms[hit]))
+                    term, row = terms[hit][order], part.row_of_word()[hit][order]
+                    first = np.append(True, (term[1:] != term[:-1]) | (row[1:] != row[:-1]))
+                    found, n = np.unique(term[first], return_counts=True)
+                    for t, k in zip(found.tolist(), n.tolist(), strict=True):
+                        total[t] += k
+            if len(total) > COUNTED_TERMS:
+                yield _as_counts(total)
+                total.clear()
+        yield _as_counts(total)
 
     return emit
 

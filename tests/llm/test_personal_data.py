@@ -68,6 +68,13 @@ def test_terms_that_disclose_a_group(spark):
     assert not any(terms[i] for i in range(10, 310))
 
 
+def test_words_that_introduce_addresses_stay(spark):
+    """What stands beside addresses of all kinds of people discloses none of them. The addresses are made up for the test."""
+    texts = [f"Email contact: someone{i}@host{i}.example" for i in range(20)] + ["Please contact us by email"]
+    cleaned = remove_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {x.doc_id: x.text for x in cleaned.collect()} == {i: "Email contact: <email>" for i in range(20)} | {20: texts[20]}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a@b.example", 1), (None, "a@b.example", 1), (2, None, 1)], "doc_id long, text string, _text int")
     cleaned = remove_personal_data(docs)
