@@ -125,6 +125,7 @@ def _pieces(file: str, window: int, end_id: int, with_ids: bool):
                 if with_ids:
                     columns["ids"] = pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()
 
     return emit
 
