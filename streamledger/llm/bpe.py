@@ -13,18 +13,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamledger.llm.tables import packed, unpacked
 from streamledger.llm.tokens import KNOWN_PIECES, PATTERN, Encoded, PieceEncoder, read_ranks
 
-#: Contracts the leftmost pair of least rank in each word until no word has one left.
+#: Contracts the leftmost pair of least rank in each word until no word has one left. Only the
+#: latest tokens of each word are kept.
 ENCODE_SQL = """
-WITH RECURSIVE state(word, tokens) AS (
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
     SELECT word, list(token ORDER BY position) FROM symbols GROUP BY word
-  UNION ALL
+  UNION
     SELECT word, list_concat(list_concat(tokens[:best[2] - 1], [best[1]]), tokens[best[2] + 2:])
     FROM (
         SELECT word, any_value(tokens) AS tokens, min((merged, position)) AS best
@@ -33,7 +36,7 @@ WITH RECURSIVE state(word, tokens) AS (
         GROUP BY word
     )
 )
-SELECT arg_min(tokens, len(tokens)) AS ids FROM state GROUP BY word ORDER BY word
+SELECT tokens AS ids FROM state ORDER BY word
 """
 
 #: The bytes of each piece, from its ids in order; a byte is the character of its number.
@@ -43,9 +46,11 @@ FROM tokens JOIN vocabulary USING (id) GROUP BY piece ORDER BY piece
 """
 
 #: The query looks at every position again after each merge, so its work grows with the
-#: square of a word's length. Longer words go to the tiktoken library, for the same ids.
-LONGEST_WORD = 200
-QUERY_WORDS = 50_000
+#: square of a word's length in bytes. Longer words go to the tiktoken library, for the same ids.
+LONGEST_WORD = 600
+#: Bytes of words in one query, and the sum of their squared lengths, which bound its memory.
+QUERY_BYTES = 400_000
+QUERY_SQUARES = 40_000_000
 
 
 class DuckBpe:
@@ -67,7 +72,8 @@ class DuckBpe:
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
         ]
         self._table("merges", **dict(zip(("first", "second", "merged"), np.array(merges, np.int32).T, strict=True)))
-        self._table("vocabulary", id=np.fromiter(ranks.values(), np.int32), bytes=[t.decode("latin-1") for t in ranks])
+        self.ids = np.fromiter(ranks.values(), np.int32)
+        self._table("vocabulary", id=self.ids, bytes=[t.decode("latin-1") for t in ranks])
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table({k: pa.array(v) for k, v in columns.items()}))
@@ -91,15 +97,19 @@ class DuckBpe:
         split = [self.split(p.decode()) for p in pieces]
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        short = []
-        for w in new:
-            if len(w) <= self.longest:
-                short.append(w)
-            else:
+        short, size, squares = [], 0, 0
+        for w in {w for words in split for w in words if w not in self.known}:
+            length = len(w.encode())
+            if length > self.longest:
                 self.known[w] = np.array(self.library.encode_ordinary(w), np.uint32).tobytes()
-        for i in range(0, len(short), QUERY_WORDS):
-            self._contract(short[i : i + QUERY_WORDS])
+                continue
+            if short and (size + length > QUERY_BYTES or squares + length**2 > QUERY_SQUARES):
+                self._contract(short)
+                short, size, squares = [], 0, 0
+            short.append(w)
+            size, squares = size + length, squares + length**2
+        if short:
+            self._contract(short)
         ids = [self.known[w[0]] if len(w) == 1 else b"".join(map(self.known.__getitem__, w)) for w in split]
         return np.frombuffer(b"".join(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
@@ -187,3 +197,33 @@ def token_digests(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text
     32-bit integers) and of the decoded bytes in place of both: `ids_sha256` and
     `decoded_sha256`, in lowercase hex. It serves to compare two encodings of a corpus."""
     return _coded(docs, ranks_file, id_col, text_col, False, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def decode_ids(docs: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:
+    """`docs` with `decoded`, the bytes that the ids in the array `ids_col` stand for.
+
+    NULL stays NULL, and an empty array gives no bytes. NULL ids and those that the vocabulary
+    lacks, such as special tokens, stand for no bytes. Rows are independent; a column named
+    `decoded` is replaced, and an empty table gives an empty result."""
+    spark = docs.sparkSession
+    spark.sparkContext.addFile(ranks_file)
+    file, own = ranks_file.rsplit("/", 1)[-1], [F.col(f"`{c}`") for c in docs.columns if c != "decoded"]
+    rows = docs.select(F.struct(*own).alias("_row"), F.col(f"`{ids_col}`").cast("array<long>").alias("_ids"))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("_ids")
+            flat = pc.fill_null(ids.flatten(), -1).to_numpy()
+            row = pc.list_parent_indices(ids).to_numpy()
+            coder = _coder(file).coder
+            known = np.isin(flat, coder.ids)
+            flat, row = flat[known], row[known]
+            filled = np.flatnonzero(np.diff(row, prepend=-1))
+            decoded = [None if missing else b"" for missing in ids.is_null().to_pylist()]
+            if len(flat):
+                for i, text in zip(row[filled].tolist(), coder.decode(flat, np.append(filled, len(flat))), strict=True):
+                    decoded[i] = text
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(decoded, pa.binary())], ["_row", "decoded"])
+
+    schema = StructType([rows.schema["_row"], *StructType.fromDDL("decoded binary").fields])
+    return rows.mapInArrow(emit, schema).select("_row.*", "decoded")
