@@ -165,14 +165,13 @@ def read_latest_per_key(
 
 
 def wait_for_folders(spark: SparkSession, root: str, prefix: str, count: int, timeout_s: float) -> None:
-    """Block until `count` completed `<prefix>N` folders exist under root (or time runs out)."""
+    """Block until `count` folders `<prefix>0`, `<prefix>1`, ... have been completed under root
+    (or time runs out). They are written in order, so the last one tells, also once older ones
+    are merged."""
     deadline = time.monotonic() + timeout_s
     while time.monotonic() < deadline:
-        done = [
-            n for n in fs.list_names(spark, root)
-            if n.startswith(prefix) and "_SUCCESS" in fs.list_names(spark, f"{root}/{n}")
-        ]
-        if len(done) >= count:
+        numbers = [int(n.removeprefix(prefix)) for n in fs.list_names(spark, root) if n.startswith(prefix)]
+        if any(n >= count - 1 and is_complete(spark, f"{root}/{prefix}{n}") for n in numbers):
             return
         time.sleep(0.5)
     raise TimeoutError(f"fewer than {count} completed {prefix}* folders under {root} after {timeout_s}s")
