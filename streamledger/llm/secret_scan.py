@@ -34,12 +34,24 @@ ALLOWED = [
 ]
 
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
+NO_SPANS = f"cast(array() as {SPANS})"
+#: Lists of matches are worked through in parts of this size, as appending to a list copies it.
+PART = 200
+
+
+def in_parts(items: Column) -> Column:
+    """An array cut into arrays of at most PART items."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(PART))).otherwise(F.expr("cast(array() as array<int>)"))
+    return F.transform(starts, lambda i: F.slice(items, i, F.lit(PART)))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right: an array of (start, end, value), in code
     points. The texts between the matches tell where each one starts."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    empty = F.expr("named_struct('end', 0, 'spans', cast(array() as array<struct<start:int,end:int,value:string>>))")
+    empty = F.expr(f"named_struct('end', 0, 'parts', cast(array() as array<{SPANS}>))")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["end"] + F.length(pair["gap"])
@@ -47,9 +59,35 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def part(state: Column, pairs: Column) -> Column:
+        start = F.struct(state["end"].alias("end"), F.expr(NO_SPANS).alias("spans"))
+        return F.aggregate(pairs, start, step, lambda s: F.struct(s["end"].alias("end"), F.concat(state["parts"], F.array(s["spans"])).alias("parts")))
+
     pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, empty, step, lambda s: s["spans"])).otherwise(none)
+    spans = F.transform(F.array(pairs), lambda p: F.aggregate(in_parts(p), empty, part, lambda s: F.flatten(s["parts"])))[0]
+    return F.when(text.rlike(pattern), spans).otherwise(F.expr(NO_SPANS))
+
+
+def outside(candidates: Column, known: Column) -> Column:
+    """What is left of each candidate once the known spans are cut out of it.
+
+    Candidates are in order and apart, so those of one part are only held against the known
+    spans between its first and its last."""
+
+    def left(c: Column, near: Column) -> Column:
+        cuts = F.array_sort(F.filter(near, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+        span = lambda a, b: F.struct(a.alias("start"), b.alias("end"), F.substring(c["value"], a - c["start"] + 1, b - a).alias("value"))
+        start = F.struct(c["start"].alias("at"), F.expr(NO_SPANS).alias("spans"))
+        add = lambda s, end: F.when(end > s["at"], F.concat(s["spans"], F.array(span(s["at"], end)))).otherwise(s["spans"])
+        cut = lambda s, k: F.struct(F.greatest(s["at"], k["end"]).alias("at"), add(s, k["start"]).alias("spans"))
+        return F.when(F.size(cuts) == 0, F.array(c)).otherwise(F.aggregate(cuts, start, cut, lambda s: add(s, c["end"])))
+
+    def part(own: Column) -> Column:
+        first, last = own[0]["start"], F.element_at(own, -1)["end"]
+        near = F.filter(known, lambda k: (k["start"] < last) & (first < k["end"]))
+        return F.transform(F.array(near), lambda n: F.flatten(F.transform(own, lambda c: left(c, n))))[0]
+
+    return F.when(F.size(known) == 0, candidates).otherwise(F.flatten(F.transform(in_parts(candidates), part)))
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -96,8 +134,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", window: int = WINDOW,
 
     `assign` is a value of 8 or more characters given to a password, secret, token or API
     key; `access` a cloud access key id; `hex` 32 or more lowercase hexadecimal digits.
-    These stay whatever `allowed` says. `entropy` is a candidate outside of them in which a
-    window reaches the bar of its character class and that fits no pattern of `allowed`.
+    These stay whatever `allowed` says. `entropy` is a candidate, or what is left of it outside
+    of them, in which a window reaches the bar of its character class and that fits no pattern
+    of `allowed`.
 
     A NULL or empty text has no spans. Rows are independent, so NULL and repeated ids and
     equal rows are kept. A column named `secrets` is replaced; an empty table stays empty.
@@ -114,8 +153,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", window: int = WINDOW,
         matches(text, CANDIDATE).alias("entropy"),
     )
     known = F.concat("assign", "access", "hex")
-    apart = lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    rows = rows.withColumn("entropy", F.filter("entropy", lambda c: apart(c) & _is_random(c["value"], window, allowed)))
+    random = lambda c: F.when(F.length(c["value"]) >= window, _is_random(c["value"], window, allowed)).otherwise(False)
+    rows = rows.withColumn("entropy", F.filter(outside(F.col("entropy"), known), random))
     ordered = lambda k: lambda s: F.struct(s["start"].alias("start"), F.lit(k).alias("order"), s["end"].alias("end"))
     spans = [F.transform(kind, ordered(k)) for k, kind in enumerate(KINDS)]
     name = lambda k: F.element_at(F.array(*map(F.lit, KINDS)), k + 1)

@@ -4,6 +4,7 @@ made up for the test."""
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -47,6 +48,30 @@ def test_random_strings_and_allow_list(spark):
     assert {x.text: [tuple(s) for s in x.secrets] for x in rows} == texts
 
 
+def test_secrets_joined_to_known_ones(spark):
+    """Only the known part of a candidate is cut out; the keys are made up."""
+    access, secret, digits = "AKIAABCDEFGH2345", "q9Zt3xLw8Vb2Rk7Yp4Mn6", "0123456789abcdef" * 2
+    texts = {f"{access}/{secret}": [(0, 16, "access"), (16, 38, "entropy")], f"{secret}_{digits}_{secret}": [(0, 22, "entropy"), (22, 54, "hex"), (54, 76, "entropy")],
+             f"{digits}_short": [(0, 32, "hex")]}
+    rows = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {x.text: [tuple(s) for s in x.secrets] for x in rows} == texts
+
+
+def test_many_matches_in_one_text(spark):
+    """A list of checksums takes time in proportion to its length; the checksums are made up."""
+    r = random.Random(4)
+
+    def seconds(n):
+        text = "\n".join(f"{r.getrandbits(160):040x}  file-{i}.txt" for i in range(n))
+        docs = spark.createDataFrame([(text,)], "text string")
+        start = time.perf_counter()
+        assert [tuple(s) for s in find_secrets(docs).first().secrets if s.kind != "entropy"] == base_spans(text)
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(16_000) < 4 * seconds(8_000)
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
