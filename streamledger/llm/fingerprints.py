@@ -19,32 +19,31 @@ from pyspark.sql.types import StructType
 from streamledger.llm.words import as_bytes, grams, slices
 
 SHINGLE_WORDS = 5
-SCALE = 8
-WHOLE_BELOW = 256
+SCALE = 4
 
 
-def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE, whole_below: int = WHOLE_BELOW) -> list[tuple[int, np.ndarray]]:
-    """For each text, its scale and its sorted shingle hashes below 2**64 / scale.
+def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> list[tuple[int, np.ndarray]]:
+    """For each text, the scale and its sorted shingle hashes below 2**64 / scale.
 
-    A text of fewer than `whole_below` words keeps all of its hashes (scale 1), as an eighth
-    of a few would say little. A text shorter than a shingle is one shingle."""
-    out = []
+    If none lies below, the least hash stands for the text, so that only a text without words
+    has an empty sketch. A text shorter than a shingle is one shingle."""
+    out, most = [], np.uint64((2**64 - 1) // scale)
     for part in slices(texts):
         words = part.hashes()
         h = grams(words, shingle_words)
         for a, b in zip(part.bounds[:-1].tolist(), part.bounds[1:].tolist(), strict=True):
             own = h[a : b - shingle_words + 1] if b - a >= shingle_words else grams(words[a:b], b - a) if b > a else h[:0]
-            factor = 1 if b - a < whole_below else scale
-            out.append((factor, np.unique(own[own <= np.uint64((2**64 - 1) // factor)])))
+            low = np.unique(own[own <= most])
+            out.append((scale, low if len(low) or not len(own) else own.min(keepdims=True)))
     return out
 
 
 def likeness(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> float:
-    """Estimated share of the smaller text's shingles that the other has too, 0 to 1. Both
-    are cut to the coarser scale first. Two texts without shingles are alike."""
+    """Estimated share of the smaller text's shingles that the other has too, 0 to 1. The finer
+    sketch is cut to the coarser scale first. Two texts without shingles are alike."""
     scale = max(a[0], b[0])
     most = np.uint64((2**64 - 1) // scale)
-    x, y = (h[: np.searchsorted(h, most, "right")] for _, h in (a, b))
+    x, y = (h if own == scale else h[: np.searchsorted(h, most, "right")] for own, h in (a, b))
     if not len(x) or not len(y):
         return float(len(a[1]) == len(b[1]) == 0)
     return len(np.intersect1d(x, y, assume_unique=True)) / min(len(x), len(y))

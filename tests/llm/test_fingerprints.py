@@ -25,6 +25,16 @@ def test_containment_estimates_are_close():
     assert abs(likeness(small, half) - 0.5) < 0.1
 
 
+def test_one_fraction_for_all_lengths():
+    """A short text keeps the same shingles as a long one that contains it."""
+    r = random.Random(3)
+    short = made_up_text(r, 120)
+    few, many = sketches(pa.array([short, short + " " + made_up_text(r, 5_000)]))
+    assert few[0] == many[0] and 10 < len(few[1]) < 60
+    assert set(few[1].tolist()) <= set(many[1].tolist()) and likeness(few, many) == 1
+    assert all(len(h) for _, h in sketches(pa.array([made_up_text(r, 1) for _ in range(50)])))
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_edited_copies(spark, ranges):
     r = random.Random(2)
