@@ -4,7 +4,7 @@ Two histograms describe a text: its characters by class, and how often it uses c
 of its language. The references are the average histograms of all texts of each language
 that pass the base rules. The Jensen-Shannon distance to them, 0 for equal make-up and 1 for
 nothing in common, exposes symbol noise, lists, shouting and tables. Short texts vary by
-chance, so the distance has a say only from a minimum length on.
+chance, so the distance that is allowed grows as texts get shorter.
 """
 
 from __future__ import annotations
@@ -32,12 +32,9 @@ COMMON_WORDS = {
 
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
-MOST_SYMBOLS = 0.02
-#: Texts farther than this from their language are rejected.
+#: Long texts farther than this from their language are rejected.
 CHARACTER_DISTANCE = 0.13
 WORD_DISTANCE = 0.6
-#: Words from which on the distances count.
-DISTANCE_WORDS = 50
 
 #: Digits count as small letters: good texts hold very different shares of numbers.
 CLASSES = ["lower", "upper", "stop", "symbol", "space", "other"]
@@ -162,6 +159,12 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(parts.sum(1) / 2, 0, 1))
 
 
+def allowed_distance(bar: float, size: np.ndarray, classes: int) -> np.ndarray:
+    """The bar for a text of `size` items: that of long texts, widened by the distance that so
+    many items drawn at random from the reference itself have on average."""
+    return np.sqrt(bar**2 + (classes - 1) / (8 * np.log(2) * np.maximum(size, 1)))
+
+
 References = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
@@ -179,8 +182,10 @@ def _judge(batch: pa.RecordBatch, references: References, lang_col: str | None)
             least[rows] = np.minimum(least[rows], distance(found[k][rows], histograms[k == "words"]))
         found[k] = least
     failed = _base_failed(found)
-    odd = (found["characters"] > CHARACTER_DISTANCE) | (found["words"] > WORD_DISTANCE)
-    kept = ~failed & ~((found["n_words"] >= DISTANCE_WORDS) & odd)
+    common = max(len(words.split()) for words in COMMON_WORDS.values())
+    odd = found["characters"] > allowed_distance(CHARACTER_DISTANCE, found["word_chars"], len(CLASSES))
+    odd |= found["words"] > allowed_distance(WORD_DISTANCE, found["n_words"], common + 1)
+    kept = ~failed & ~odd
     return {k: found[k] for k in BASE} | {"character_distance": found["characters"], "word_distance": found["words"], "base_failed": failed, "kept": kept}
 
 
@@ -201,7 +206,8 @@ def rate_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     words), `n_symbols` (of #*$%&|<>), `n_dup_lines` (lines with a word, equal to an earlier
     one), `n_repeat_words` (words inside three-word sequences found twice or more),
     `character_distance`, `word_distance`, `base_failed` and `kept`. A text fails the base
-    rules with fewer than MIN_WORDS words or more than half of them repeated.
+    rules with fewer than MIN_WORDS words or more than half of them repeated. The others are kept
+    unless a distance exceeds what `allowed_distance` grants a text of their length.
 
     References exist for every language with a text that passes the base rules. A text of
     unknown language (NULL) is held against the nearest one; mostly in letters other than

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from streamledger.llm.importance import kth_largest, resample
-from streamledger.llm.quality_rules import distance, keep_good_texts, rate_quality
+from streamledger.llm.quality_rules import COMMON_WORDS, WORD_DISTANCE, distance, keep_good_texts, rate_quality
 
 
 def brute_force(text):
@@ -87,3 +87,17 @@ def test_kth_largest(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 700, 1200, 3500):
         assert kth_largest(df, "v", k, steps=50) == sorted(values)[-k]
+
+
+def test_short_texts_may_lie_farther_off(spark):
+    """Texts without a single common word: chance explains it in 55 words, but not in 900."""
+    r = random.Random(8)
+    common = COMMON_WORDS["en"].split()
+    rare = lambda: "".join(r.choices("aehinorst", k=r.randint(5, 8)))
+    texts = [" ".join(r.choice(common) if r.random() < 0.65 else rare() for _ in range(200)) for _ in range(60)]
+    texts += [" ".join(rare() for _ in range(n)) for n in (55, 900)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rated = {x.doc_id: x for x in rate_quality(docs).collect()}
+    assert [rated[i].kept for i in range(60)] == [True] * 60
+    assert min(rated[i].word_distance for i in (60, 61)) > WORD_DISTANCE
+    assert rated[60].kept and not rated[61].kept
