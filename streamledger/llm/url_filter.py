@@ -28,6 +28,9 @@ RULES = [
 ]
 
 FEATURES = ["length", "host_length", "depth", "host_depth", "digit_ratio", "entropy", "parameters", "hyphens", "secure", "suffix_share", "suffix_blocked"]
+#: The score from which the trees block a URL, and that for suffixes without a URL that a rule
+#: decides: there, the form of the URL is all the evidence.
+BAR, UNKNOWN_BAR = 0.5, 0.75
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -79,7 +82,8 @@ def judge_urls(
     many of those without one whose suffix has URLs with a rule, both chosen by a hash of the
     URL; suffixes are counted over all rows.
 
-    A NULL URL, or one without `://`, has an empty host and path and is judged by the trees.
+    Where no rule knows the suffix, the trees must be surer to block (UNKNOWN_BAR). A NULL URL, or
+    one without `://`, has an empty host and path; nothing speaks against it, so it is allowed.
     If the rules don't both allow and block some URL, there is nothing to learn: every other
     URL then gets the verdict that the rules gave, or `allow`. Each row is judged on its own,
     so equal rows are kept. Columns of `pages` with the new names are replaced; an empty
@@ -121,5 +125,7 @@ def judge_urls(
     training = written(vectors.where(F.col("suffix_seen") & chosen).select("features", label), "url_training")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(training)
     judged = model.transform(vectors)
-    trees_say = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
-    return judged.select("row.*", "host", "path", "rule", F.coalesce("ruled", trees_say).alias("verdict"), vector_to_array("probability")[1].alias("block_score"))
+    score = vector_to_array("probability")[1]
+    sure = score > F.when(F.col("suffix_seen"), BAR).otherwise(UNKNOWN_BAR)
+    trees_say = F.when(sure & (F.col("host") != ""), "block").otherwise("allow")
+    return judged.select("row.*", "host", "path", "rule", F.coalesce("ruled", trees_say).alias("verdict"), score.alias("block_score"))

@@ -59,6 +59,16 @@ def test_urls_that_rules_leave_alone(spark):
     assert len(rows) == 300 and sum(x.verdict == "block" for x in rows) < 30
 
 
+def test_no_blocking_without_evidence(spark):
+    """Ordinary pages of a suffix that no rule knows, and URLs without a host, are allowed."""
+    r = random.Random(4)
+    page = lambda end, lang: f"http://{r.choice('abc')}.example.{end}/{lang}/{r.randint(100, 9999)}{r.choice(['/', '?utm_source=feed'])}"
+    known = [page(end, lang) for end in ("net", "com") for lang in ("en", "de", "es", "fr") for _ in range(60)]
+    unknown = [None, "", "no scheme", "http:///x?a=1&b=2", *(page("org", lang) for lang in ("en", "de", "es", "fr") for _ in range(40))]
+    rows = judge_urls(spark.createDataFrame([(u,) for u in known + unknown], "url string")).where("host = '' or host like '%.org'").collect()
+    assert len(rows) == len(unknown) and {x.verdict for x in rows} == {"allow"}
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([("http://a.org/",), (None,), ("http://a.com/",)], "url string")
     assert [x.verdict for x in judge_urls(docs).collect()] == ["allow"] * 3
