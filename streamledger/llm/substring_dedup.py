@@ -199,7 +199,8 @@ def remove_repeated_passages(
     rows = packed(docs, id_col, text_col)
     keys = ", ".join(f"{k} long" for k in ROW_KEYS)
     found = rows.select("_text", *ROW_KEYS).mapInArrow(_prefixes(min_words, prefix_words), f"prefix long, {keys}, place int")
-    often = found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # written first, so that the join reads two plain shuffles and a frequent prefix can be split
+    often = written(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix_counts")
     repeated = written(found.join(often, "prefix"), "repeated_prefixes")
 
     def paths(size: Column) -> DataFrame:
