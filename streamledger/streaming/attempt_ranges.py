@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from streamledger.operators.counters import CONFIRMED, ERROR, last_event
 from streamledger.plans.delivery import COUNTER_COLUMNS
+from streamledger.session import DEFAULTS
 from streamledger.sources import fs
 from streamledger.sources.tables import stream_table
 from streamledger.streaming.runner import DRAIN, PACK_EVERY, await_drained, read_latest_per_key, versioned_writer, with_trigger
@@ -104,7 +105,14 @@ def start_ranged_counters(
         .foreachBatch(versioned_writer(out, [*keys, "lane"], pack_every))
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(w, trigger).start()
+    # this kind of state needs RocksDB; a query keeps the settings that it was started with
+    conf, name = log.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, DEFAULTS[name])
+    try:
+        return with_trigger(w, trigger).start()
+    finally:
+        conf.set(name, before)
 
 
 def read_ranged_counters(spark: SparkSession, out: str, keys: Sequence[str] = ("producer_id",)) -> DataFrame:
