@@ -1,24 +1,28 @@
 """Removal of passages that occur more than once, over prefix-partitioned suffix trees.
 
 A suffix starts at each word of each text. Two suffixes that share their first `min_words`
-words meet at a deep node of the corpus's suffix tree; every such node is a repeat, and
-runs of such suffixes form the maximal repeated passages. The tree is never built whole:
-
-1. Each window of `min_words` words is filed under a prefix: the `prefix_words`-word
-   sequence in it with the smallest hash. Equal windows have the same prefix, and
-   neighbouring windows mostly share one, so about one row for ten words is shuffled. A
-   prefix that occurs once holds no repeat and is dropped here.
-2. A prefix with at most `group_limit` occurrences makes one group that fits in memory.
-   Its suffixes are sorted, and equal neighbours at depth `min_words` are the deep nodes.
-3. A prefix with more occurrences is lengthened to the full window. Such a group is a
-   single node, of which only the size matters, so it is counted with partial sums and
-   never gathered in one task.
+words meet at a deep internal node of the corpus's suffix tree, and the depth of that node is
+the length of a repeat. The tree is never built whole:
+
+1. Each suffix is filed under a prefix: the `prefix_words`-word sequence with the smallest
+   hash among its first `min_words` words. Equal suffixes have the same prefix, and
+   neighbouring ones mostly share one, so about one row for ten words is shuffled. A prefix
+   that occurs once holds no repeat and is dropped here.
+2. A prefix with at most `group_limit` occurrences makes one group that fits in memory. Its
+   suffixes are sorted, which is the order of the leaves of its subtree, and the common
+   prefix lengths of neighbours are the depths of the nodes between them. No node above
+   `min_words` words is needed, so the first `min_words` words of a suffix are one symbol.
+3. The suffixes under a prefix with more occurrences are filed again under one of twice the
+   length, until their group is small enough. A prefix of `min_words` words is a node by
+   itself, of which only the size matters: it is counted with partial sums and never
+   gathered in one task.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from streamledger.llm.tables import ROW_KEYS, packed, unpacked, written
-from streamledger.llm.words import Texts, as_bytes, grams, inside, new_groups, slices, whole_groups
+from streamledger.llm.words import Texts, as_bytes, grams, inside, slices, whole_groups
 
 MIN_WORDS = 35
 PREFIX_WORDS = 8
@@ -49,33 +53,59 @@ def _smallest_in_window(h: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _runs(texts: Texts, min_words: int, prefix_words: int):
-    """Runs of consecutive windows filed under the same prefix occurrence: first and end
-    window, the prefix's word position and hash, the row; and the word hashes."""
-    rows, words = texts.row_of_word(), texts.hashes()
+def _runs(texts: Texts, words: np.ndarray, min_words: int, prefix_words: int, among: np.ndarray | None = None):
+    """Runs of consecutive suffixes filed under the same prefix occurrence: first and end
+    suffix, the prefix's word position and hash, and the row. `among` limits the suffixes."""
+    rows = texts.row_of_word()
     empty = np.zeros(0, np.int64)
     if len(words) < min_words:
-        return empty, empty, empty, words[:0], empty, words
+        return empty, empty, empty, words[:0], empty
     h = grams(words, prefix_words)
     at = _smallest_in_window(h, min_words - prefix_words + 1)
-    valid = np.flatnonzero(inside(rows, min_words))
+    valid = np.flatnonzero(inside(rows, min_words)) if among is None else among
     at = at[valid]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else empty
+    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (np.diff(valid) > 1))) if len(at) else empty
     start = valid[first]
     end = start + np.diff(np.append(first, len(at)))
-    return start, end, at[first], h[at[first]], rows[start], words
+    return start, end, at[first], h[at[first]], rows[start]
 
 
 def _signed(h: np.ndarray) -> np.ndarray:
     return h.view(np.int64)
 
 
-def _prefixes(min_words: int, prefix_words: int):
+def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... (n[0] numbers), then the same from start[1], and so on."""
+    return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+
+
+def _wanted_runs(batch: pa.RecordBatch, min_words: int, prefix_words: int):
+    """For each slice of the texts, its word hashes and the runs under the prefix occurrences
+    that `_places` lists."""
+    wanted = batch.column("_places")
+    size = wanted.value_lengths().to_numpy()
+    wanted_key = np.sort((np.repeat(np.arange(len(size)), size) << 32) + wanted.flatten().to_numpy())
+    for texts in slices(batch.column("_text")):
+        words = texts.hashes()
+        start, end, at, h, rows = _runs(texts, words, min_words, prefix_words)
+        hit = np.isin((rows + texts.first_row << 32) + at - texts.bounds[rows], wanted_key)
+        yield texts, words, start[hit], end[hit], h[hit], rows[hit]
+
+
+def _prefixes(min_words: int, prefix_words: int, shorter: int | None):
+    """The occurrences of prefixes; with `shorter`, only for the suffixes under the listed
+    prefixes of that length."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in ROW_KEYS]
-            for texts in slices(batch.column("_text")):
-                _, _, at, h, rows, _ = _runs(texts, min_words, prefix_words)
+            if shorter is None:
+                parts = ((texts, texts.hashes(), None) for texts in slices(batch.column("_text")))
+            else:
+                found = _wanted_runs(batch, min_words, shorter)
+                parts = ((texts, words, _ranges(start, end - start)) for texts, words, start, end, _, _ in found)
+            for texts, words, among in parts:
+                _, _, at, h, rows = _runs(texts, words, min_words, prefix_words, among)
                 place = (at - texts.bounds[rows]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [_signed(h), *(k[rows + texts.first_row] for k in keys), place], ["prefix", *ROW_KEYS, "place"]
@@ -84,97 +114,117 @@ def _prefixes(min_words: int, prefix_words: int):
     return emit
 
 
-def _paths(min_words: int, prefix_words: int):
-    """For each wanted prefix occurrence, the hashes of the windows filed under it."""
+def _suffixes(min_words: int, prefix_words: int):
+    """For each listed prefix occurrence, the run of suffixes under it: one symbol for the
+    first `min_words` words of each."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in ROW_KEYS]
-            wanted = batch.column("_places")
-            size = wanted.value_lengths().to_numpy()
-            wanted_row = np.repeat(np.arange(len(size)), size)
-            wanted_key = (wanted_row << 32) + wanted.flatten().to_numpy()
-            wanted_key.sort()
-            for texts in slices(batch.column("_text")):
-                start, end, at, h, rows, words = _runs(texts, min_words, prefix_words)
-                key = ((rows + texts.first_row) << 32) + at - texts.bounds[rows]
-                found = np.minimum(np.searchsorted(wanted_key, key), max(0, len(wanted_key) - 1))
-                hit = wanted_key[found] == key if len(wanted_key) else np.zeros(len(key), bool)
-                start, end, h, rows = start[hit], end[hit], h[hit], rows[hit]
-                paths = _signed(grams(words, min_words))
+            for texts, words, start, end, h, rows in _wanted_runs(batch, min_words, prefix_words):
                 n = end - start
-                offsets = np.append(0, np.cumsum(n))
-                which = np.arange(offsets[-1]) - np.repeat(offsets[:-1] - start, n)
+                symbols = _signed(grams(words, min_words))[_ranges(start, n)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         _signed(h), *(k[rows + texts.first_row] for k in keys),
                         (start - texts.bounds[rows]).astype(np.int32),
-                        pa.ListArray.from_arrays(offsets.astype(np.int32), paths[which]),
+                        pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), symbols),
                     ],
-                    ["prefix", *ROW_KEYS, "start", "paths"],
+                    ["prefix", *ROW_KEYS, "start", "symbols"],
                 )
 
     return emit
 
 
-def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of each whole prefix group; equal neighbours share a deep node."""
-    for table in whole_groups(batches, ["prefix"]):
-        lists = table["paths"].combine_chunks()
-        n = lists.value_lengths().to_numpy()
-        path = lists.flatten().to_numpy()
-        row = np.repeat(np.arange(len(n)), n)
-        bounds = new_groups(table, ["prefix"])
-        group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[row]
-        order = np.lexsort((path, group))
-        equal = (path[order][1:] == path[order][:-1]) & (group[order][1:] == group[order][:-1])
-        repeated = np.zeros(len(path), bool)
-        repeated[order[1:][equal]] = True
-        repeated[order[:-1][equal]] = True
-        within = np.arange(len(path)) - np.repeat(np.cumsum(n) - n, n)
-        start = (np.repeat(table["start"].to_numpy(), n) + within)[repeated].astype(np.int32)
-        per_row = np.bincount(row[repeated], minlength=len(n))
-        kept = np.flatnonzero(per_row)
-        offsets = np.append(0, np.cumsum(per_row[kept])).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [*(table[k].to_numpy()[kept] for k in ROW_KEYS), pa.ListArray.from_arrays(offsets, start)],
-            [*ROW_KEYS, "starts"],
-        )
-
-
-def _cut(min_words: int):
-    """Cut the passages under repeated windows out of each text and list them."""
+def repeat_lengths(symbols: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """For each suffix, how many of its symbols some other suffix starts with too.
+
+    `left` is the number of symbols from each position to the end of its sequence. The
+    suffixes are sorted by doubling the compared length; the longest common prefix of a
+    suffix is then the one with a neighbour."""
+    rank = np.unique(symbols, return_inverse=True)[1] + 1
+    compared, longest = 1, left.max(initial=0)
+    while compared < longest:
+        after = np.zeros(len(rank), np.int64)
+        more = np.flatnonzero(left > compared)
+        after[more] = rank[more + compared]
+        rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1] + 1
+        compared *= 2
+    order = np.argsort(rank, kind="stable")
+    a, b = order[:-1], order[1:]
+    both = np.minimum(left[a], left[b])
+    common = np.zeros(len(a), np.int64)
+    equal, depth = np.arange(len(a)), 0
+    while len(equal):
+        equal = equal[both[equal] > depth]
+        equal = equal[symbols[a[equal] + depth] == symbols[b[equal] + depth]]
+        depth += 1
+        common[equal] = depth
+    lengths = np.zeros(len(symbols), np.int64)
+    lengths[b] = common
+    lengths[a] = np.maximum(lengths[a], common)
+    return lengths
+
+
+def _maximal_repeats(min_words: int):
+    """The maximal repeats in the subtree of each prefix, as passages of their texts."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, n_words, n_removed, passages = [], [], [], []
-            for text, windows in zip(as_bytes(batch.column("_text")), batch.column("_windows"), strict=True):
-                text = text.as_py()
-                words = [m.span() for m in WORD.finditer(text)] if windows.is_valid else text.split()  # splits at the same six bytes
-                spans: list[dict[str, int]] = []
-                if windows.is_valid:
-                    for s in np.sort(windows.values.flatten().to_numpy()).tolist():
-                        if spans and s <= spans[-1]["end"]:
-                            spans[-1]["end"] = s + min_words
-                        else:
-                            spans.append({"start": s, "end": s + min_words})
-                left, at = [], 0
-                for span in spans:
-                    left.append(text[at : words[span["start"]][0]])
-                    at = words[span["end"] - 1][1] + (words[span["start"]][0] == 0)  # no text starts with the gap behind a passage
-                kept.append(b"".join([*left, text[at:]]))
-                n_words.append(len(words))
-                n_removed.append(sum(span["end"] - span["start"] for span in spans))
-                passages.append(spans)
+        for table in whole_groups(batches, ["prefix"]):
+            runs = table["symbols"].combine_chunks()
+            n = runs.value_lengths().to_numpy().astype(np.int64)
+            row = np.repeat(np.arange(len(n)), n)
+            within = _ranges(np.zeros(len(n), np.int64), n)
+            lengths = repeat_lengths(runs.flatten().to_numpy(), n[row] - within)
+            # a repeat that is one symbol shorter than the one before it is that one's tail
+            tail = np.append(False, lengths[1:] < lengths[:-1]) & (within > 0)
+            found = np.flatnonzero((lengths > 0) & ~tail)
+            start = table["start"].to_numpy()[row[found]] + within[found]
+            per_row = np.bincount(row[found], minlength=len(n))
+            kept = np.flatnonzero(per_row)
+            passages = pa.StructArray.from_arrays(
+                [start.astype(np.int32), (start + lengths[found] - 1 + min_words).astype(np.int32)], ["start", "end"]
+            )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_others"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
-                 pa.array(n_removed, pa.int64()), pa.array(passages, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                ["_others", "_text", *NEW_COLUMNS],
+                [*(table[k].to_numpy()[kept] for k in ROW_KEYS), pa.ListArray.from_arrays(np.append(0, np.cumsum(per_row[kept])).astype(np.int32), passages)],
+                [*ROW_KEYS, "passages"],
             )
 
     return emit
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join overlapping repeats, cut them out of each text and list them."""
+    for batch in batches:
+        kept, n_words, n_removed, passages = [], [], [], []
+        for text, repeats in zip(as_bytes(batch.column("_text")), batch.column("_repeats"), strict=True):
+            text = text.as_py()
+            words = [m.span() for m in WORD.finditer(text)] if repeats.is_valid else text.split()  # splits at the same six bytes
+            spans: list[dict[str, int]] = []
+            if repeats.is_valid:
+                found = repeats.values.flatten()
+                start, end = (found.field(i).to_numpy() for i in range(2))
+                order = np.argsort(start)
+                for s, e in zip(start[order].tolist(), end[order].tolist(), strict=True):
+                    if spans and s <= spans[-1]["end"]:
+                        spans[-1]["end"] = max(e, spans[-1]["end"])
+                    else:
+                        spans.append({"start": s, "end": e})
+            left, at = [], 0
+            for span in spans:
+                left.append(text[at : words[span["start"]][0]])
+                at = words[span["end"] - 1][1] + (words[span["start"]][0] == 0)  # no text starts with the gap behind a passage
+            kept.append(b"".join([*left, text[at:]]))
+            n_words.append(len(words))
+            n_removed.append(sum(span["end"] - span["start"] for span in spans))
+            passages.append(spans)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_others"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
+             pa.array(n_removed, pa.int64()), pa.array(passages, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+            ["_others", "_text", *NEW_COLUMNS],
+        )
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -198,29 +248,31 @@ def remove_repeated_passages(
     """
     rows = packed(docs, id_col, text_col)
     keys = ", ".join(f"{k} long" for k in ROW_KEYS)
-    found = rows.select("_text", *ROW_KEYS).mapInArrow(_prefixes(min_words, prefix_words), f"prefix long, {keys}, place int")
-    # written first, so that the join reads two plain shuffles and a frequent prefix can be split
-    often = written(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix_counts")
-    repeated = written(found.join(often, "prefix"), "repeated_prefixes")
-
-    def paths(size: Column) -> DataFrame:
-        places = repeated.where(size).groupBy(*ROW_KEYS).agg(F.collect_set("place").alias("_places"))
-        # all columns pass through, so that the shuffle of the texts is the one used below
-        return rows.join(places, ROW_KEYS).mapInArrow(_paths(min_words, prefix_words), f"prefix long, {keys}, start int, paths array<long>")
-
-    windows = (
-        paths(F.col("n") <= group_limit).repartition("prefix").sortWithinPartitions("prefix")
-        .mapInArrow(_deep_nodes, f"{keys}, starts array<int>")
-    )
-    if not repeated.where(F.col("n") > group_limit).isEmpty():
-        suffixes = paths(F.col("n") > group_limit).select("prefix", *ROW_KEYS, "start", F.posexplode("paths").alias("i", "path"))
-        nodes = suffixes.groupBy("prefix", "path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        start = (F.col("start") + F.col("i")).cast("int")
-        windows = windows.unionByName(suffixes.join(nodes, ["prefix", "path"]).select(*ROW_KEYS, F.array(start).alias("starts")))
-    windows = windows.groupBy(*ROW_KEYS).agg(F.collect_list("starts").alias("_windows"))
-
-    cut = rows.join(windows, ROW_KEYS, "left").mapInArrow(
-        _cut(min_words),
-        StructType([rows.schema["_others"], StructField("_text", StringType())] + StructType.fromDDL(NEW_FIELDS).fields),
+    source, shorter, width, repeats = rows.select("_text", *ROW_KEYS), None, min(prefix_words, min_words), []
+    while True:
+        found = source.mapInArrow(_prefixes(min_words, width, shorter), f"prefix long, {keys}, place int")
+        # written first, so that the join reads two plain shuffles and a frequent prefix can be split
+        often = written(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix_counts")
+        repeated = written(found.join(often, "prefix"), "repeated_prefixes")
+        if width == min_words:  # each prefix is a node, and each of its occurrences a repeat
+            repeats.append(repeated.select(*ROW_KEYS, F.expr(f"array(struct(place AS start, place + {min_words} AS end)) AS passages")))
+            break
+
+        def listed(size: Column) -> DataFrame:
+            places = repeated.where(size).groupBy(*ROW_KEYS).agg(F.collect_set("place").alias("_places"))
+            return rows.join(places, ROW_KEYS)  # all columns pass through, so that the shuffle of the texts is the one used below
+
+        repeats.append(
+            listed(F.col("n") <= group_limit).mapInArrow(_suffixes(min_words, width), f"prefix long, {keys}, start int, symbols array<long>")
+            .repartition("prefix").sortWithinPartitions("prefix")
+            .mapInArrow(_maximal_repeats(min_words), f"{keys}, passages array<struct<start:int,end:int>>")
+        )
+        if repeated.where(F.col("n") > group_limit).isEmpty():
+            break
+        source, shorter, width = listed(F.col("n") > group_limit), width, min(2 * width, min_words)
+    passages = reduce(DataFrame.unionByName, repeats).groupBy(*ROW_KEYS).agg(F.collect_list("passages").alias("_repeats"))
+
+    cut = rows.join(passages, ROW_KEYS, "left").mapInArrow(
+        _cut, StructType([rows.schema["_others"], StructField("_text", StringType())] + StructType.fromDDL(NEW_FIELDS).fields)
     )
     return unpacked(cut, docs, text_col, NEW_COLUMNS)

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from streamledger.llm.substring_dedup import remove_repeated_passages
+from streamledger.llm.substring_dedup import remove_repeated_passages, repeat_lengths
 
 
 def brute_force(texts, k):
@@ -34,7 +35,16 @@ def made_up_texts():
     return texts + texts[20:25] + [" ".join(word() for _ in range(30_000))]
 
 
-@pytest.mark.parametrize("group_limit", [50_000, 3])
+def test_lengths_of_repeats():
+    r = random.Random(8)
+    runs = [[r.randrange(3) for _ in range(r.randint(1, 12))] for _ in range(40)]
+    suffixes = [run[i:] for run in runs for i in range(len(run))]
+    common = lambda a, b: next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    expected = [max(common(s, t) for j, t in enumerate(suffixes) if i != j) for i, s in enumerate(suffixes)]
+    assert repeat_lengths(np.array([x for run in runs for x in run]), np.array([len(s) for s in suffixes])).tolist() == expected
+
+
+@pytest.mark.parametrize("group_limit", [50_000, 30, 3])
 def test_matches_brute_force(spark, group_limit):
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
