@@ -1,4 +1,4 @@
-"""Every spelling of a text that Unicode normalisation (NFC) maps back to it.
+"""Labels that differ in Unicode form, accents, case or outer white space, compared inside the JVM.
 
 Labels written by different producers may use decomposed accents (e + U+0301) or
 compatibility-free singletons (U+0341) instead of precomposed letters. Knowing all such
@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import lru_cache
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 @lru_cache(maxsize=1)
 def _decomposition_index() -> dict[str, tuple[str, ...]]:
@@ -55,3 +59,35 @@ def canonical_variants(text: str) -> frozenset[str]:
                 spellings[j].update(prefix + ch for prefix in spellings[i])
     want = unicodedata.normalize("NFC", text)
     return frozenset(s for s in spellings[len(target)] if unicodedata.normalize("NFC", s) == want)
+
+
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _without_marks(text: str) -> str:
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+
+
+@lru_cache(maxsize=1)
+def _plain_letters() -> tuple[str, str]:
+    """Characters that decompose into one other character and marks, and these characters."""
+    pairs = [(c, p) for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.decomposition(c) and len(p := _without_marks(c)) == 1 and p != c]
+    return "".join(c for c, _ in pairs), "".join(p for _, p in pairs)
+
+
+def folded(text: Column) -> Column:
+    """The text without accents and other marks, in lower case, without white space at its ends.
+
+    Texts that differ only in these become equal, inside the JVM. Exact but for characters that
+    decompose into several letters, such as Korean syllables, which stay whole."""
+    return F.btrim(F.lower(F.regexp_replace(F.translate(text, *_plain_letters()), r"\p{M}+", "")), F.lit(WHITE_SPACE))
+
+
+def repaired_label(text: Column, labels: Sequence[str]) -> Column:
+    """The label that equals the text once both are `folded`; without one, the text as it is."""
+    plain = folded(text)
+    repaired = F.when(text.isin(*labels), text)
+    for label in labels:
+        repaired = repaired.when(plain == F.lit(_without_marks(label).lower().strip(WHITE_SPACE)), F.lit(label))
+    return repaired.otherwise(text)

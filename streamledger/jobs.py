@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamledger.plans import audit, delivery, health, ingest, lag, lake, sites, topic, trace
+from streamledger.plans import audit, central, curated, delivery, health, ingest, lag, lake, sites, topic, trace
 from streamledger.streaming import archive, chain, counters, monitor, publish
 from streamledger.streaming import ingest as stream_ingest
 
@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "topic_raw_archive": archive.topic_raw_archive,
     "ingest_backlog_by_partition": ingest.ingest_backlog_by_partition,
     "ingest_lag_history": lag.ingest_lag_history,
+    "curated_tickets": curated.curated_tickets,
     # publishing
     "ticket_publish": publish.ticket_publish,
     "ticket_publish_stream": publish.ticket_publish_stream,
@@ -59,6 +60,7 @@ JOBS: dict[str, Job] = {
     "ghost_tickets": health.ghost_tickets,
     "daily_delivery_completeness": health.daily_delivery_completeness,
     "lake_state_unreadable": sites.lake_state_unreadable,
+    "central_lake_load": central.central_lake_load,
     "lake_content_check": trace.lake_content_check,
     "ticket_trace": trace.ticket_trace,
     # lake and topic analytics
