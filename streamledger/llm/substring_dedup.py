@@ -12,17 +12,15 @@ the length of a repeat. The tree is never built whole:
    suffixes are sorted, which is the order of the leaves of its subtree, and the common
    prefix lengths of neighbours are the depths of the nodes between them. No node above
    `min_words` words is needed, so the first `min_words` words of a suffix are one symbol.
-3. The suffixes under a prefix with more occurrences are filed again under one of twice the
-   length, until their group is small enough. A prefix of `min_words` words is a node by
-   itself, of which only the size matters: it is counted with partial sums and never
-   gathered in one task.
+3. A prefix with more occurrences is lengthened to the first `min_words` words of each
+   suffix. Such a prefix is a deep node by itself, of which only the size matters: it is
+   counted with partial sums and never gathered in one task.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +51,18 @@ def _smallest_in_window(h: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _runs(texts: Texts, words: np.ndarray, min_words: int, prefix_words: int, among: np.ndarray | None = None):
+def _runs(texts: Texts, words: np.ndarray, min_words: int, prefix_words: int):
     """Runs of consecutive suffixes filed under the same prefix occurrence: first and end
-    suffix, the prefix's word position and hash, and the row. `among` limits the suffixes."""
+    suffix, the prefix's word position and hash, and the row."""
     rows = texts.row_of_word()
     empty = np.zeros(0, np.int64)
     if len(words) < min_words:
         return empty, empty, empty, words[:0], empty
     h = grams(words, prefix_words)
     at = _smallest_in_window(h, min_words - prefix_words + 1)
-    valid = np.flatnonzero(inside(rows, min_words)) if among is None else among
+    valid = np.flatnonzero(inside(rows, min_words))
     at = at[valid]
-    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (np.diff(valid) > 1))) if len(at) else empty
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else empty
     start = valid[first]
     end = start + np.diff(np.append(first, len(at)))
     return start, end, at[first], h[at[first]], rows[start]
@@ -79,33 +77,12 @@ def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
 
 
-def _wanted_runs(batch: pa.RecordBatch, min_words: int, prefix_words: int):
-    """For each slice of the texts, its word hashes and the runs under the prefix occurrences
-    that `_places` lists."""
-    wanted = batch.column("_places")
-    size = wanted.value_lengths().to_numpy()
-    wanted_key = np.sort((np.repeat(np.arange(len(size)), size) << 32) + wanted.flatten().to_numpy())
-    for texts in slices(batch.column("_text")):
-        words = texts.hashes()
-        start, end, at, h, rows = _runs(texts, words, min_words, prefix_words)
-        hit = np.isin((rows + texts.first_row << 32) + at - texts.bounds[rows], wanted_key)
-        yield texts, words, start[hit], end[hit], h[hit], rows[hit]
-
-
-def _prefixes(min_words: int, prefix_words: int, shorter: int | None):
-    """The occurrences of prefixes; with `shorter`, only for the suffixes under the listed
-    prefixes of that length."""
-
+def _prefixes(min_words: int, prefix_words: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in ROW_KEYS]
-            if shorter is None:
-                parts = ((texts, texts.hashes(), None) for texts in slices(batch.column("_text")))
-            else:
-                found = _wanted_runs(batch, min_words, shorter)
-                parts = ((texts, words, _ranges(start, end - start)) for texts, words, start, end, _, _ in found)
-            for texts, words, among in parts:
-                _, _, at, h, rows = _runs(texts, words, min_words, prefix_words, among)
+            for texts in slices(batch.column("_text")):
+                _, _, at, h, rows = _runs(texts, texts.hashes(), min_words, prefix_words)
                 place = (at - texts.bounds[rows]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [_signed(h), *(k[rows + texts.first_row] for k in keys), place], ["prefix", *ROW_KEYS, "place"]
@@ -121,8 +98,14 @@ def _suffixes(min_words: int, prefix_words: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in ROW_KEYS]
-            for texts, words, start, end, h, rows in _wanted_runs(batch, min_words, prefix_words):
-                n = end - start
+            listed = batch.column("_places")
+            size = listed.value_lengths().to_numpy()
+            listed_key = (np.repeat(np.arange(len(size)), size) << 32) + listed.flatten().to_numpy()
+            for texts in slices(batch.column("_text")):
+                words = texts.hashes()
+                start, end, at, h, rows = _runs(texts, words, min_words, prefix_words)
+                hit = np.isin((rows + texts.first_row << 32) + at - texts.bounds[rows], listed_key)
+                start, h, rows, n = start[hit], h[hit], rows[hit], (end - start)[hit]
                 symbols = _signed(grams(words, min_words))[_ranges(start, n)]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -248,29 +231,26 @@ def remove_repeated_passages(
     """
     rows = packed(docs, id_col, text_col)
     keys = ", ".join(f"{k} long" for k in ROW_KEYS)
-    source, shorter, width, repeats = rows.select("_text", *ROW_KEYS), None, min(prefix_words, min_words), []
-    while True:
-        found = source.mapInArrow(_prefixes(min_words, width, shorter), f"prefix long, {keys}, place int")
-        # written first, so that the join reads two plain shuffles and a frequent prefix can be split
-        often = written(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix_counts")
-        repeated = written(found.join(often, "prefix"), "repeated_prefixes")
-        if width == min_words:  # each prefix is a node, and each of its occurrences a repeat
-            repeats.append(repeated.select(*ROW_KEYS, F.expr(f"array(struct(place AS start, place + {min_words} AS end)) AS passages")))
-            break
-
-        def listed(size: Column) -> DataFrame:
-            places = repeated.where(size).groupBy(*ROW_KEYS).agg(F.collect_set("place").alias("_places"))
-            return rows.join(places, ROW_KEYS)  # all columns pass through, so that the shuffle of the texts is the one used below
-
-        repeats.append(
-            listed(F.col("n") <= group_limit).mapInArrow(_suffixes(min_words, width), f"prefix long, {keys}, start int, symbols array<long>")
-            .repartition("prefix").sortWithinPartitions("prefix")
-            .mapInArrow(_maximal_repeats(min_words), f"{keys}, passages array<struct<start:int,end:int>>")
-        )
-        if repeated.where(F.col("n") > group_limit).isEmpty():
-            break
-        source, shorter, width = listed(F.col("n") > group_limit), width, min(2 * width, min_words)
-    passages = reduce(DataFrame.unionByName, repeats).groupBy(*ROW_KEYS).agg(F.collect_list("passages").alias("_repeats"))
+    found = rows.select("_text", *ROW_KEYS).mapInArrow(_prefixes(min_words, prefix_words), f"prefix long, {keys}, place int")
+    # written first, so that the join reads two plain shuffles and a frequent prefix can be split
+    often = written(found.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "prefix_counts")
+    repeated = written(found.join(often, "prefix"), "repeated_prefixes")
+
+    def suffixes(size: Column) -> DataFrame:
+        places = repeated.where(size).groupBy(*ROW_KEYS).agg(F.collect_set("place").alias("_places"))
+        # all columns pass through, so that the shuffle of the texts is the one used below
+        return rows.join(places, ROW_KEYS).mapInArrow(_suffixes(min_words, prefix_words), f"prefix long, {keys}, start int, symbols array<long>")
+
+    passages = (
+        suffixes(F.col("n") <= group_limit).repartition("prefix").sortWithinPartitions("prefix")
+        .mapInArrow(_maximal_repeats(min_words), f"{keys}, passages array<struct<start:int,end:int>>")
+    )
+    if not repeated.where(F.col("n") > group_limit).isEmpty():
+        longer = suffixes(F.col("n") > group_limit).select("prefix", *ROW_KEYS, "start", F.posexplode("symbols").alias("i", "symbol"))
+        nodes = longer.groupBy("prefix", "symbol").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        passage = F.expr(f"array(struct(start + i AS start, start + i + {min_words} AS end)) AS passages")
+        passages = passages.unionByName(longer.join(nodes, ["prefix", "symbol"]).select(*ROW_KEYS, passage))
+    passages = passages.groupBy(*ROW_KEYS).agg(F.collect_list("passages").alias("_repeats"))
 
     cut = rows.join(passages, ROW_KEYS, "left").mapInArrow(
         _cut, StructType([rows.schema["_others"], StructField("_text", StringType())] + StructType.fromDDL(NEW_FIELDS).fields)
